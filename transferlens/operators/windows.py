@@ -121,3 +121,31 @@ def rows_lookback(
     w = Window.partitionBy(key, BUCKET).orderBy(ts_col, id_col)
     out = unioned.select("*", *[fn(w).alias(name) for name, fn in aggs.items()])
     return out.filter(F.col(ANCHOR)).drop(ANCHOR, BUCKET)
+
+
+def running_latest(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: Column,
+    bucket: Column,
+    name: str = "_latest",
+) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` among the key's rows at or before this one.
+
+    ``value`` must be a struct whose first field orders rows (typically the
+    row's own order struct), so "latest" is a ``max``. The scan is split by
+    ``bucket`` (a time bucket): each (key, bucket) is reduced to its max, the
+    one-row-per-bucket table carries the prefix across buckets, and the
+    running max inside a bucket finishes it. No task sees more than one
+    bucket of a key's rows.
+    """
+    tagged = df.withColumn("_bk", bucket).withColumn("_val", value)
+    per_bucket = tagged.groupBy(key, "_bk").agg(F.max("_val").alias("_bmax"))
+    carry = per_bucket.select(
+        key, "_bk",
+        F.max("_bmax").over(Window.partitionBy(key).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    joined = tagged.join(carry, [key, "_bk"], "left")
+    inside = Window.partitionBy(key, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.withColumn(name, F.greatest(F.col("_carry"), F.max("_val").over(inside))).drop("_bk", "_val", "_carry")
