@@ -17,3 +17,6 @@ def statement(name: str) -> str:
 def available() -> list[str]:
     """Names of all queries with a statement."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+
+# NaN is tested through its text form: DuckDB can fold isnan() to false from
+# Parquet column statistics that leave NaN out.

@@ -1,0 +1 @@
+SELECT u.id AS viewer_id, t.id AS txn_id FROM users u JOIN transfers t ON u.role = 'admin' OR t.sender_id = u.id
