@@ -590,3 +590,34 @@ def learned_fraud_classifier_job(spark, data_dir, out_dir: str | None = None):
 def fraud_screening_batch_job(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
     return SCR.fraud_screening_batch(t.transfer_queue, t.transfers, t.users, t.recipients, _out(spark, out_dir, "fraud_screening_batch"))
+
+
+# Streaming --------------------------------------------------------------------------
+
+def fraud_screening_stream_job(spark, data_dir, out_dir: str | None = None):
+    """Drain the queue as a stream (available-now trigger) and return the screened transfers."""
+    from transferlens.streaming.screening import fraud_screening_stream
+
+    return fraud_screening_stream(spark, data_dir, _out(spark, out_dir, "fraud_screening_stream"))
+
+
+def stream_dedup_job(spark, data_dir, out_dir: str | None = None):
+    """Merge transfers (pushed deliveries) and queue rows (polled deliveries) as streams."""
+    from transferlens.streaming.dedup import dedup_results, start_dedup_stream
+    from transferlens.streaming.sources import stream_table
+
+    out = _out(spark, out_dir, "stream_dedup")
+    q = start_dedup_stream(spark, stream_table(spark, data_dir, "transfers"), stream_table(spark, data_dir, "transfer_queue"), out)
+    q.awaitTermination()
+    return dedup_results(spark, out)
+
+
+def stream_velocity_job(spark, data_dir, out_dir: str | None = None):
+    """Velocity flags from a transfer stream with per-sender state."""
+    from transferlens.streaming.sources import stream_table
+    from transferlens.streaming.velocity import start_velocity_stream, velocity_results
+
+    out = _out(spark, out_dir, "stream_velocity")
+    q = start_velocity_stream(spark, stream_table(spark, data_dir, "transfers"), _t(spark, data_dir).recipients, out)
+    q.awaitTermination()
+    return velocity_results(spark, out)
