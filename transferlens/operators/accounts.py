@@ -286,7 +286,6 @@ def _none(v):
 
 def replay_step(state: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Apply one user's commands of one period, in order, to the user's state."""
-    events = events.sort_values(["at", "seq", "command_id"], kind="mergesort")
     out = []
     if len(state) == 0:
         for r in events.itertuples(index=False):
@@ -353,7 +352,7 @@ def replay_step(state: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFrame
     return pd.DataFrame([s])[[f.name for f in REPLAY_STATE.fields]], pd.DataFrame(out, columns=[f.name for f in REPLAY_OUT.fields])
 
 
-def account_replay(users: DataFrame, cmds: DataFrame, period_days: int = 7) -> tuple[DataFrame, DataFrame]:
+def account_replay(users: DataFrame, cmds: DataFrame, period_days: int = 28) -> tuple[DataFrame, DataFrame]:
     """Replay the mixed command log per user; returns (new users snapshot, rejected commands)."""
     state = users.select(
         F.col("id").alias("user_id"), "kyc_status", "kyc_document_type", "kyc_document_number", "wallet_balance",
@@ -363,7 +362,7 @@ def account_replay(users: DataFrame, cmds: DataFrame, period_days: int = 7) -> t
         "command_id", "user_id", "command", "amount", "document_type", "document_number", "value", "at", "seq"
     )
     period = F.floor(micros(F.col("at")) / F.lit(period_days * MICROS_PER_DAY)).cast("long")
-    final, rejects = fold_by_period(state, ev, "user_id", period, replay_step, REPLAY_OUT)
+    final, rejects = fold_by_period(state, ev, "user_id", period, replay_step, REPLAY_OUT, order=["at", "seq", "command_id"])
     j = users.join(final.select(
         F.col("user_id").alias("id"), F.col("kyc_status").alias("_k"), F.col("kyc_document_type").alias("_dt"),
         F.col("kyc_document_number").alias("_dn"), F.col("deposit_cents").alias("_dc"),
@@ -396,7 +395,6 @@ def funding_step(state: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFram
         return state, pd.DataFrame(columns=[f.name for f in FUND_OUT.fields])
     user = int(events["user_id"].iloc[0])
     bal = int(state["balance_cents"].iloc[0]) if len(state) else 0
-    events = events.sort_values(["at_us", "kind", "eid"], kind="mergesort")
     funded: set[int] = set()
     out = []
     for r in events.itertuples(index=False):
@@ -417,7 +415,7 @@ def funding_step(state: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFram
     )
 
 
-def wallet_funding(users: DataFrame, requests: DataFrame, cmds: DataFrame, period_days: int = 7) -> tuple[DataFrame, DataFrame]:
+def wallet_funding(users: DataFrame, requests: DataFrame, cmds: DataFrame, period_days: int = 28) -> tuple[DataFrame, DataFrame]:
     """Fund requests (txn_id, sender_id, at, cost in cents) against deposits, in time order per user.
 
     Deposits come first at equal times, then ids break ties. Returns
@@ -435,7 +433,7 @@ def wallet_funding(users: DataFrame, requests: DataFrame, cmds: DataFrame, perio
     )
     ev = deps.unionByName(reqs)
     period = F.floor(F.col("at_us") / F.lit(period_days * MICROS_PER_DAY)).cast("long")
-    final, out = fold_by_period(state, ev, "user_id", period, funding_step, FUND_OUT)
+    final, out = fold_by_period(state, ev, "user_id", period, funding_step, FUND_OUT, order=["at_us", "kind", "eid"])
     return out, final.select(F.col("user_id").alias("id"), (F.col("balance_cents") / 100.0).alias("wallet_balance"))
 
 
