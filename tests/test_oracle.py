@@ -48,6 +48,17 @@ CASES = {
     "fallback_score": (J.fallback_score_job, ["txn_id"], ["txn_id", "is_fraud", "fraud_type", "anomaly_score", "velocity_flags"]),
     "remediation_log": (lambda s, d: J.remediation_log_job(s, d, out_dir=None), ["analysis_id"], None),
     "table_scan": (J.table_scan_job, ["id"], None),
+    "case_view": (J.case_view_job, ["txn_id"], None),
+    "frozen_wallets": (J.frozen_wallets_job, ["user_id"], None),
+    "register_users": (lambda s, d: J.register_users_job(s, d), ["command_id"],
+                       ["command_id", "email", "error", "role", "kyc_status", "wallet_balance", "wallet_frozen"]),
+    "transfer_intake": (J.transfer_intake_job, ["request_id"],
+                        ["request_id", "error", "sender_id", "recipient_id", "source_currency", "target_currency", "source_amount"]),
+    "rate_table_maintenance": (J.rate_table_maintenance_job, ["source_currency", "target_currency"],
+                               ["source_currency", "target_currency", "rate", "fee_percentage", "created_at", "updated_at"]),
+    "recent_remediations": (J.recent_remediations_job, ["analysis_id"], None),
+    "reverification_by_priority": (J.reverification_by_priority_job, ["source", "source_id"], None),
+    "enrich_profiles": (J.enrich_profiles_job, ["txn_id"], None),
     "upsert_rates": (J.upsert_rates_job, ["source_currency", "target_currency"],
                      ["source_currency", "target_currency", "rate", "fee_percentage", "created_at", "updated_at"]),
 }
