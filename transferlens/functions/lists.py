@@ -14,7 +14,11 @@ def normalize_list(text: Column) -> Column:
     list (a JSON string unquoted). Anything else is split on commas, pieces
     trimmed and blanks dropped.
     """
-    v = F.try_parse_json(text)
+    # Wrapped in brackets so that only text that is exactly one JSON value
+    # parses ("6 transfers ..." must not read as the number 6).
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")), F.lit(0)) == 1
+    v = F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
     kind = F.schema_of_variant(v)
     as_array = F.try_variant_get(v, "$", "array<variant>")
     elem_text = lambda e: F.when(

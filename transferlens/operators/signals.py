@@ -128,19 +128,18 @@ def account_names(recipients: DataFrame) -> DataFrame:
 
 
 def impersonation_features(df: DataFrame, recipients: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    """senders_7d over the account's 7-day frame and names_by_t, the names saved by t."""
-    known = df.filter(F.col("account").isNotNull())
-    unknown = df.filter(F.col("account").isNull())
-    aggs = {"senders_7d": lambda w: F.size(F.collect_set("sender_id").over(w)).cast("long")}
-    windowed = range_lookback(
-        known, ["account"], "ts", th.impersonation_days * DAY, aggs, context_cols=["sender_id"],
-    )
-    named = windowed.join(account_names(recipients), "account", "left").withColumn(
+    """senders_7d over the account's 7-day frame and names_by_t, the names saved by t.
+
+    Transfers to unknown recipients have no account and get zero counts.
+    """
+    aggs = {"_senders": lambda w: F.size(F.collect_set("sender_id").over(w)).cast("long")}
+    windowed = range_lookback(df, ["account"], "ts", th.impersonation_days * DAY, aggs, context_cols=["sender_id"])
+    named = windowed.join(account_names(recipients), "account", "left")
+    known = F.col("account").isNotNull()
+    return named.withColumn("senders_7d", F.when(known, F.col("_senders")).otherwise(F.lit(0).cast("long"))).withColumn(
         "names_by_t",
         F.size(F.filter(F.coalesce(F.col("_name_times"), F.array()), lambda x: x <= F.col("created_at"))).cast("long"),
-    ).drop("_name_times")
-    rest = unknown.withColumn("senders_7d", F.lit(0).cast("long")).withColumn("names_by_t", F.lit(0).cast("long"))
-    return named.unionByName(rest)
+    ).drop("_name_times", "_senders")
 
 
 def recipient_owners(recipients: DataFrame, users: DataFrame) -> DataFrame:
