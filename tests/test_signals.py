@@ -22,6 +22,12 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_signal_matches_brute_force(spark, sf001, name):
-    t = Tables(spark, sf001)
-    assert_same(CASES[name](t), duck(sf001), statement(name), key=["txn_id"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_signal_matches_brute_force(spark, name, folder):
+    import os
+
+    from tests.conftest import data_root
+
+    d = os.path.join(data_root(), folder)
+    t = Tables(spark, d)
+    assert_same(CASES[name](t), duck(d), statement(name), key=["txn_id"])

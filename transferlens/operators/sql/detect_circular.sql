@@ -1,11 +1,11 @@
 -- Loops of 2 or 3 distinct users within 72 hours, each hop 50-100% of the previous one.
 WITH owners AS (
-  SELECT lower(trim(regexp_replace(full_name, '\s+', ' ', 'g'))) AS nname, min(id) AS owner_id
+  SELECT lower(trim(regexp_replace(full_name, '[\s\pZ]+', ' ', 'g'))) AS nname, min(id) AS owner_id
   FROM users GROUP BY 1 HAVING count(*) = 1
 ), h AS (
   SELECT t.id, t.sender_id AS src, o.owner_id AS dst, t.created_at AS ts, CAST(round(t.source_amount * 100) AS BIGINT) AS c
   FROM transfers t JOIN recipients r ON r.id = t.recipient_id
-  JOIN owners o ON o.nname = lower(trim(regexp_replace(r.name, '\s+', ' ', 'g')))
+  JOIN owners o ON o.nname = lower(trim(regexp_replace(r.name, '[\s\pZ]+', ' ', 'g')))
   WHERE t.sender_id <> o.owner_id
 ), two AS (
   SELECT h2.id, 2 AS n FROM h h1 JOIN h h2 ON h2.src = h1.dst AND h2.dst = h1.src

@@ -1,7 +1,7 @@
 -- Distinct senders paying the account in [t - 7 days, t]; distinct normalised names saved by t.
 WITH acc AS (
-  SELECT id, bank_name || chr(1) || regexp_replace(account_number, '\s', '', 'g') AS acct,
-         lower(trim(regexp_replace(name, '\s+', ' ', 'g'))) AS nname, created_at
+  SELECT id, bank_name || chr(1) || regexp_replace(account_number, '[\s\pZ]', '', 'g') AS acct,
+         lower(trim(regexp_replace(name, '[\s\pZ]+', ' ', 'g'))) AS nname, created_at
   FROM recipients
 ), a AS (
   SELECT t.id, t.sender_id, t.created_at, acc.acct

@@ -1,7 +1,7 @@
 -- Distinct (bank, account number without white space) paid by the sender in [t - 24 h, t].
 WITH a AS (
   SELECT t.id, t.sender_id, t.created_at,
-         CASE WHEN r.id IS NOT NULL THEN r.bank_name || chr(1) || regexp_replace(r.account_number, '\s', '', 'g') END AS acct
+         CASE WHEN r.id IS NOT NULL THEN r.bank_name || chr(1) || regexp_replace(r.account_number, '[\s\pZ]', '', 'g') END AS acct
   FROM transfers t LEFT JOIN recipients r ON r.id = t.recipient_id
 )
 SELECT t.id AS txn_id, count(DISTINCT o.acct) AS accounts_24h, count(DISTINCT o.acct) >= 4 AS hit
