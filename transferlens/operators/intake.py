@@ -127,7 +127,9 @@ def bulk_transfer_intake(uploads: DataFrame, users: DataFrame, recipients: DataF
         F.lit(None).cast("double").alias("exchange_rate"), F.lit(None).cast("double").alias("fee"),
         F.lit(None).cast("double").alias("target_amount"), F.lit(None).cast("string").alias("status"),
     )
-    checked = validate_bulk_rows(readable, users, recipients, rates).filter(F.col("error") != "KYC_NOT_APPROVED")
+    checked = validate_bulk_rows(readable, users, recipients, rates).filter(
+        F.col("error").isNull() | (F.col("error") != "KYC_NOT_APPROVED")
+    )
     ok = F.col("error").isNull()
     rows = checked.select(
         "upload_id", "row", "recipient_id", "source_amount", "error",
