@@ -120,3 +120,40 @@ def test_replay_matches_plain_python_fold(spark, sf001):
             s["k"], s["dt"], s["dn"], s["w"], s["cur"]), r.id
         expect_balance = s["b"] + s["c"] / 100.0 if s["c"] else s["b"]
         assert abs(r.wallet_balance - expect_balance) < 1e-9
+
+
+def test_funding_matches_plain_python_fold(spark, sf001):
+    t = Tables(spark, sf001)
+    tr = pd.read_parquet(os.path.join(sf001, "transfers.parquet"))
+    users = pd.read_parquet(os.path.join(sf001, "users.parquet")).set_index("id")
+    cmds = pd.read_parquet(os.path.join(sf001, "account_commands.parquet")).drop_duplicates("command_id")
+    pend = tr[tr.status == "PENDING"]
+    events = []
+    for r in cmds[cmds.command == "DEPOSIT"].itertuples():
+        if r.amount is not None and not math.isnan(r.amount) and r.amount > 0:
+            events.append((r.user_id, r.at, 0, r.command_id, int(math.floor(r.amount * 100 + 0.5))))
+    for r in pend.itertuples():
+        cost = r.source_amount + r.fee
+        events.append((r.sender_id, r.created_at + pd.Timedelta(seconds=60), 1, r.id, int(math.floor(cost * 100 + 0.5))))
+    events.sort(key=lambda e: (e[0], e[1], e[2], e[3]))
+    bal, want = {}, {}
+    for user, _at, kind, eid, c in events:
+        if user not in bal:
+            b = users.loc[user, "wallet_balance"] if user in users.index else 0.0
+            bal[user] = int(math.floor(b * 100 + 0.5))
+        if kind == 0:
+            bal[user] += c
+        elif bal[user] >= c:
+            bal[user] -= c
+            want[eid] = ("FUNDED", bal[user] / 100.0)
+        else:
+            want[eid] = ("INSUFFICIENT_FUNDS", bal[user] / 100.0)
+    from transferlens.functions.money import cents
+
+    reqs = t.transfers.filter(F.col("status") == "PENDING").select(
+        F.col("id").alias("txn_id"), "sender_id", (F.col("created_at") + F.expr("INTERVAL 60 SECONDS")).alias("at"),
+        cents(F.col("source_amount") + F.col("fee")).alias("cost_cents"),
+    )
+    out, _ = A.wallet_funding(t.users, reqs, t.account_commands)
+    got = {r.txn_id: (r.outcome, r.balance_after) for r in out.collect()}
+    assert got == want

@@ -284,26 +284,24 @@ def _none(v):
     return v
 
 
-def replay_step(state: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+def replay_step(state: dict | None, events: list[dict]) -> tuple[dict | None, list[tuple]]:
     """Apply one user's commands of one period, in order, to the user's state."""
+    if state is None:
+        return None, [(e["command_id"], e["user_id"], e["command"], "USER_NOT_FOUND") for e in events]
+    s = dict(state)
     out = []
-    if len(state) == 0:
-        for r in events.itertuples(index=False):
-            out.append((r.command_id, r.user_id, r.command, "USER_NOT_FOUND"))
-        return pd.DataFrame(columns=[f.name for f in REPLAY_STATE.fields]), pd.DataFrame(out, columns=[f.name for f in REPLAY_OUT.fields])
-    s = {k: _none(v) for k, v in state.iloc[0].to_dict().items()}
-    for r in events.itertuples(index=False):
+    for r in events:
         err = None
-        cmd = r.command
+        cmd = r["command"]
         wallet = s["wallet_frozen"] if s["wallet_frozen"] is not None else "ACTIVE"
         if cmd == "DEPOSIT":
-            amt = _none(r.amount)
+            amt = _none(r["amount"])
             if amt is None or not amt > 0:
                 err = "AMOUNT_NOT_POSITIVE"
             else:
                 s["deposit_cents"] = int(s["deposit_cents"] or 0) + int(math.floor(abs(amt) * 100 + 0.5))
         elif cmd == "KYC_SUBMIT":
-            num, dtype = _none(r.document_number), _none(r.document_type)
+            num, dtype = _none(r["document_number"]), _none(r["document_type"])
             if num is None or len(num) < 4:
                 err = "DOCUMENT_TOO_SHORT"
             elif s["kyc_status"] == "APPROVED":
@@ -319,7 +317,7 @@ def replay_step(state: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFrame
             else:
                 s["kyc_status"] = "APPROVED" if cmd == "KYC_APPROVE" else "REJECTED"
         elif cmd == "KYC_SET_STATUS":
-            v = _none(r.value)
+            v = _none(r["value"])
             if v is None or v.upper() not in KYC_STATUSES:
                 err = "INVALID_STATUS"
             else:
@@ -340,7 +338,7 @@ def replay_step(state: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFrame
                 if s["kyc_status"] == "FROZEN":
                     s["kyc_status"] = "PENDING_SUBMISSION"
         elif cmd == "SET_CURRENCY":
-            v = _none(r.value)
+            v = _none(r["value"])
             if v is None or v.upper() not in SUPPORTED_CURRENCIES:
                 err = "UNSUPPORTED_CURRENCY"
             else:
@@ -348,8 +346,8 @@ def replay_step(state: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFrame
         else:
             err = "UNKNOWN_COMMAND"
         if err:
-            out.append((r.command_id, r.user_id, cmd, err))
-    return pd.DataFrame([s])[[f.name for f in REPLAY_STATE.fields]], pd.DataFrame(out, columns=[f.name for f in REPLAY_OUT.fields])
+            out.append((r["command_id"], r["user_id"], cmd, err))
+    return s, out
 
 
 def account_replay(users: DataFrame, cmds: DataFrame, period_days: int = 28) -> tuple[DataFrame, DataFrame]:
@@ -389,30 +387,28 @@ FUND_OUT = T.StructType([
 ])
 
 
-def funding_step(state: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+def funding_step(state: dict | None, events: list[dict]) -> tuple[dict | None, list[tuple]]:
     """Apply one user's deposits and funding requests of one period in time order."""
-    if len(events) == 0:
-        return state, pd.DataFrame(columns=[f.name for f in FUND_OUT.fields])
-    user = int(events["user_id"].iloc[0])
-    bal = int(state["balance_cents"].iloc[0]) if len(state) else 0
+    if not events:
+        return state, []
+    user = int(events[0]["user_id"])
+    bal = int(state["balance_cents"]) if state is not None and state["balance_cents"] is not None else 0
     funded: set[int] = set()
     out = []
-    for r in events.itertuples(index=False):
-        if r.kind == 0:
-            bal += int(r.cents)
+    for r in events:
+        if r["kind"] == 0:
+            bal += int(r["cents"])
             continue
-        if r.eid in funded:
-            out.append((r.eid, user, "NOT_PENDING", bal / 100.0))
-        elif bal < r.cents:
-            out.append((r.eid, user, "INSUFFICIENT_FUNDS", bal / 100.0))
+        eid = int(r["eid"])
+        if eid in funded:
+            out.append((eid, user, "NOT_PENDING", bal / 100.0))
+        elif r["cents"] is None or bal < r["cents"]:
+            out.append((eid, user, "INSUFFICIENT_FUNDS", bal / 100.0))
         else:
-            bal -= int(r.cents)
-            funded.add(r.eid)
-            out.append((r.eid, user, "FUNDED", bal / 100.0))
-    return (
-        pd.DataFrame([(user, bal)], columns=["user_id", "balance_cents"]),
-        pd.DataFrame(out, columns=[f.name for f in FUND_OUT.fields]),
-    )
+            bal -= int(r["cents"])
+            funded.add(eid)
+            out.append((eid, user, "FUNDED", bal / 100.0))
+    return {"user_id": user, "balance_cents": bal}, out
 
 
 def wallet_funding(users: DataFrame, requests: DataFrame, cmds: DataFrame, period_days: int = 28) -> tuple[DataFrame, DataFrame]:

@@ -20,22 +20,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> int:
-    """Append rows whose ``key`` is not yet in the Parquet folder at ``path``; returns rows added."""
+def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
+    """Append rows whose ``key`` is not yet in the Parquet folder at ``path`` (one pass, no count)."""
     spark = df.sparkSession
     fresh = df
     if _exists(spark, path):
         have = spark.read.parquet(path).select(*key).distinct()
         fresh = df.join(have, key, "left_anti")
-    fresh = fresh.cache()
-    n = fresh.count()
-    if n:
-        w = fresh.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-    fresh.unpersist()
-    return n
+    w = fresh.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
