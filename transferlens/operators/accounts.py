@@ -479,17 +479,28 @@ def transfer_status_updates(transfers: DataFrame, updates: DataFrame) -> tuple[D
 
 
 def status_history(transfers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Timeline of valid status updates per transfer with the status each replaced."""
-    from pyspark.sql import Window
+    """Timeline of valid status updates per transfer with the status each replaced.
 
-    v = _valid_updates(transfers, updates).filter(F.col("error").isNull())
-    w = Window.partitionBy("txn_id").orderBy("at", "seq", "update_id")
-    new = F.upper("status_value")
-    out = v.select(
-        "update_id", "txn_id", F.row_number().over(w).cast("int").alias("step"),
-        F.lag(new).over(w).alias("old_status"), new.alias("new_status"), "actor", "at",
+    The step is a bucketed running count and the replaced status the previous
+    row of a bucketed row window, both split by day so that a transfer with
+    very many updates is never a single task's group.
+    """
+    from transferlens.operators.windows import rows_lookback, running_count
+
+    v = _valid_updates(transfers, updates).filter(F.col("error").isNull()).select(
+        "update_id", "txn_id", F.upper("status_value").alias("new_status"), "actor", "at", "seq",
+        micros(F.col("at")).alias("_us"),
+    )
+    # (at, seq) is a total order; seq breaks ties between equal times.
+    v = running_count(v, "txn_id", ["at", "seq", "update_id"], _day_bucket(), name="_step")
+    prev = rows_lookback(
+        v.withColumn("_ord", F.col("seq")), "txn_id", "_us", "_ord", 1,
+        {"old_status": lambda w: F.lag("new_status", 1).over(w)}, bucket=MICROS_PER_DAY, context_cols=["new_status"],
+    )
+    return prev.select(
+        "update_id", "txn_id", F.col("_step").cast("int").alias("step"), "old_status", "new_status", "actor", "at",
+        F.when(F.col("old_status").isNotNull(), F.col("old_status") != F.col("new_status")).alias("changed"),
     )
-    return out.withColumn("changed", F.when(F.col("old_status").isNotNull(), F.col("old_status") != F.col("new_status")))
 
 
 def register_recipients(recipients: DataFrame, requests: DataFrame) -> DataFrame:

@@ -126,17 +126,17 @@ def list_transactions(transfers: DataFrame, sender_id: int | None = None) -> Dat
     )
 
 
-def list_recipients(recipients: DataFrame) -> DataFrame:
+def list_recipients(recipients: DataFrame, bucket_size: int = 100_000) -> DataFrame:
     """Each sender's payees in id order with a per-sender rank.
 
-    The rank counts a sender's payees with a smaller id: a grouped count
-    per (sender, id) prefix is a window, but payees per sender are a
-    bounded list saved by hand, unlike transfers.
+    The rank is a running count split by id ranges, so a sender with a very
+    large payee book is spread over several tasks.
     """
-    w = Window.partitionBy("sender_id").orderBy("id")
-    return recipients.select(
-        "sender_id", F.row_number().over(w).cast("long").alias("rank"), "id", "name", "account_number", "currency"
-    )
+    from transferlens.operators.windows import running_count
+
+    r = recipients.select("sender_id", "id", "name", "account_number", "currency")
+    out = running_count(r, "sender_id", ["id"], F.floor(F.col("id") / F.lit(bucket_size)), name="rank")
+    return out.select("sender_id", "rank", "id", "name", "account_number", "currency")
 
 
 def latest_recipient(recipients: DataFrame) -> DataFrame:

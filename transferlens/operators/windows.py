@@ -149,3 +149,26 @@ def running_latest(
     joined = tagged.join(carry, [key, "_bk"], "left")
     inside = Window.partitionBy(key, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return joined.withColumn(name, F.greatest(F.col("_carry"), F.max("_val").over(inside))).drop("_bk", "_val", "_carry")
+
+
+def running_count(df: DataFrame, key: str, order: Sequence[str], bucket: Column, name: str = "_n") -> DataFrame:
+    """Add ``name``: the 1-based position of each row among its key's rows in ``order``.
+
+    Same split as :func:`running_latest`: counts per (key, bucket), a prefix
+    sum over the small one-row-per-bucket table, and a row number inside each
+    bucket. ``bucket`` must not decrease along ``order``.
+    """
+    tagged = df.withColumn("_bk", bucket)
+    per_bucket = tagged.groupBy(key, "_bk").agg(F.count(F.lit(1)).alias("_bn"))
+    carry = per_bucket.select(
+        key, "_bk",
+        F.coalesce(
+            F.sum("_bn").over(Window.partitionBy(key).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_carry"),
+    )
+    inside = Window.partitionBy(key, "_bk").orderBy(*order)
+    return (
+        tagged.join(carry, [key, "_bk"], "left")
+        .withColumn(name, (F.col("_carry") + F.row_number().over(inside)).cast("long"))
+        .drop("_bk", "_carry")
+    )
