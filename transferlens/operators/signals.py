@@ -67,8 +67,12 @@ def with_first_time(df: DataFrame) -> DataFrame:
     return out.withColumn("first_time", F.col("_first.txn_id") == F.col("txn_id")).drop("_first")
 
 
-def sender_day_features(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    """Sender 24-hour frame: count_24h, accounts_24h, new_in_24h and the sub-limit sums."""
+def sender_day_features(df: DataFrame, th: Thresholds = DEFAULTS, only: tuple[str, ...] | None = None) -> DataFrame:
+    """Sender 24-hour frame: count_24h, accounts_24h, new_in_24h and the sub-limit sums.
+
+    ``only`` limits the measures (and the columns context copies carry) to
+    those a caller needs.
+    """
     limit_c = int(round(th.smurf_limit * 100))
     near_c = int(round(th.smurf_limit * 0.9 * 100))
     under = F.col("cents") < limit_c
@@ -81,9 +85,12 @@ def sender_day_features(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
         "under_cents": lambda w: F.sum(F.when(under, F.col("cents")).otherwise(0)).over(w).cast("long"),
         "near_limit_count": lambda w: F.sum(F.when(near, 1).otherwise(0)).over(w).cast("long"),
     }
-    return range_lookback(
-        df, ["sender_id"], "ts", DAY, aggs, context_cols=["account", "first_time", "cents"],
-    )
+    reads = {"count_24h": [], "accounts_24h": ["account"], "new_in_24h": ["first_time"],
+             "under_count": ["cents"], "under_cents": ["cents"], "near_limit_count": ["cents"]}
+    if only is not None:
+        aggs = {k: v for k, v in aggs.items() if k in only}
+    ctx = sorted({c for k in aggs for c in reads[k]})
+    return range_lookback(df, ["sender_id"], "ts", DAY, aggs, context_cols=ctx)
 
 
 def prior_features(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
@@ -305,7 +312,7 @@ def hit_time_evasion(th: Thresholds = DEFAULTS) -> Column:
 # Per-signal operators: one row per transfer with the measured values.
 
 def flag_high_frequency(transfers: DataFrame, recipients: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    df = sender_day_features(with_first_time(with_recipient(transfer_base(transfers), recipients)), th)
+    df = sender_day_features(transfer_base(transfers), th, only=("count_24h",))
     return df.select("txn_id", "count_24h", hit_high_frequency(th).alias("hit"))
 
 
@@ -316,7 +323,7 @@ def flag_amount_spike(transfers: DataFrame, th: Thresholds = DEFAULTS) -> DataFr
 
 
 def flag_new_recipient_burst(transfers: DataFrame, recipients: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    df = sender_day_features(with_first_time(with_recipient(transfer_base(transfers), recipients)), th)
+    df = sender_day_features(with_first_time(with_recipient(transfer_base(transfers), recipients)), th, only=("new_in_24h",))
     return df.select(
         "txn_id", "first_time", "new_in_24h", fresh_payee(th).alias("fresh_payee"),
         hit_new_recipient_burst(th).alias("hit"),
@@ -330,7 +337,7 @@ def flag_unusual_hours(transfers: DataFrame, th: Thresholds = DEFAULTS) -> DataF
 
 
 def flag_multiple_accounts(transfers: DataFrame, recipients: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    df = sender_day_features(with_first_time(with_recipient(transfer_base(transfers), recipients)), th)
+    df = sender_day_features(with_recipient(transfer_base(transfers), recipients), th, only=("accounts_24h",))
     return df.select("txn_id", "accounts_24h", hit_multiple_accounts(th).alias("hit"))
 
 
@@ -345,7 +352,7 @@ def detect_impersonation(transfers: DataFrame, recipients: DataFrame, th: Thresh
 
 
 def detect_smurfing(transfers: DataFrame, recipients: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    df = sender_day_features(with_first_time(with_recipient(transfer_base(transfers), recipients)), th)
+    df = sender_day_features(transfer_base(transfers), th, only=("under_count", "under_cents", "near_limit_count"))
     return df.select(
         "txn_id", "under_count", (F.col("under_cents") / 100.0).alias("under_sum"), "near_limit_count",
         hit_smurfing(th).alias("hit"),
