@@ -119,3 +119,20 @@ def test_log_writers_rerun_adds_nothing(spark, sf001):
     sample = arch.filter(F.col("velocity_flags").contains(",")).select("velocity_flags").first()
     if sample:
         assert sample.velocity_flags.startswith('["') and '", "' in sample.velocity_flags
+
+
+def test_focused_scoring_equals_whole_table(spark, sf001):
+    from transferlens.operators.rules import rule_verdicts
+
+    t = Tables(spark, sf001)
+    focus = t.transfer_queue.filter(~F.col("processed")).select("txn_id").distinct()
+    cols = ["txn_id", "is_fraud", "fraud_type", "anomaly_score", "velocity_flags", "evidence"]
+    whole = rule_verdicts(t.transfers, t.recipients, t.users).join(focus, "txn_id", "left_semi")
+    part = rule_verdicts(t.transfers, t.recipients, t.users, focus=focus)
+    a = sorted(tuple(r[c] if not isinstance(r[c], list) else tuple(r[c]) for c in cols) for r in whole.collect())
+    b = sorted(tuple(r[c] if not isinstance(r[c], list) else tuple(r[c]) for c in cols) for r in part.collect())
+    assert a == b and len(a) > 0
+    hot = t.transfers.filter(F.col("sender_id") == 7).select(F.col("id").alias("txn_id")).limit(50)
+    whole = rule_verdicts(t.transfers, t.recipients, t.users).join(hot, "txn_id", "left_semi")
+    part = rule_verdicts(t.transfers, t.recipients, t.users, focus=hot)
+    assert sorted(map(tuple, whole.select(*cols[:4]).collect())) == sorted(map(tuple, part.select(*cols[:4]).collect()))

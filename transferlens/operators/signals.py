@@ -385,16 +385,54 @@ def detect_time_evasion(transfers: DataFrame, th: Thresholds = DEFAULTS) -> Data
     )
 
 
-def all_signals(transfers: DataFrame, recipients: DataFrame, users: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    """Every feature and hit of the twelve signals, one row per transfer."""
-    df = with_recipient(transfer_base(transfers), recipients)
+def all_signals(
+    transfers: DataFrame, recipients: DataFrame, users: DataFrame, th: Thresholds = DEFAULTS,
+    focus: DataFrame | None = None,
+) -> DataFrame:
+    """Every feature and hit of the twelve signals, one row per transfer.
+
+    With ``focus`` (a DataFrame of txn_id), only those transfers are scored
+    and each signal reads only the history it can need: the focus senders'
+    own transfers up to the latest focus time (sender frames, previous rows,
+    first payments, probes), transfers to the focus accounts in the 7 days
+    before (impersonation), and hops in the 72 hours before (money loops).
+    The result for a focus transfer equals its row of the whole-table run.
+    """
+    if focus is None:
+        df = with_recipient(transfer_base(transfers), recipients)
+        closers = circular_closers(transfers, recipients, users, th)
+        imp_src = None
+    else:
+        target = transfers.join(focus.select(F.col("txn_id").alias("id")), "id", "left_semi")
+        span = target.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
+        if span["lo"] is None:
+            return all_signals(transfers.limit(0), recipients, users, th)
+        lo, hi = F.lit(span["lo"]).cast("timestamp_ntz"), F.lit(span["hi"]).cast("timestamp_ntz")
+        own = transfers.join(target.select("sender_id").distinct(), "sender_id", "left_semi").filter(F.col("created_at") <= hi)
+        df = with_recipient(transfer_base(own), recipients)
+        recent = transfers.filter(
+            (F.col("created_at") >= lo - F.expr(f"INTERVAL {th.impersonation_days} DAYS")) & (F.col("created_at") <= hi)
+        )
+        accounts = with_recipient(transfer_base(target), recipients).select("account").distinct()
+        imp_src = with_recipient(transfer_base(recent), recipients).join(accounts, "account", "left_semi")
+        loop_span = transfers.filter(
+            (F.col("created_at") >= lo - F.expr(f"INTERVAL {th.circular_window_hours} HOURS")) & (F.col("created_at") <= hi)
+        )
+        closers = circular_closers(loop_span, recipients, users, th)
     df = with_first_time(df)
     df = sender_day_features(df, th)
     df = prior_features(df, th)
     df = probe_features(df, th)
-    df = impersonation_features(df, recipients, th)
+    if imp_src is None:
+        df = impersonation_features(df, recipients, th)
+    else:
+        imp = impersonation_features(imp_src, recipients, th).select("txn_id", "senders_7d", "names_by_t")
+        df = df.join(focus.select("txn_id"), "txn_id", "left_semi").join(imp, "txn_id", "left")
+        df = df.withColumn("senders_7d", F.coalesce("senders_7d", F.lit(0).cast("long"))).withColumn(
+            "names_by_t", F.coalesce("names_by_t", F.lit(0).cast("long"))
+        )
     df = with_signup(df, users)
-    df = df.join(circular_closers(transfers, recipients, users, th), "txn_id", "left")
+    df = df.join(closers, "txn_id", "left")
     return df.select(
         "*",
         hit_high_frequency(th).alias("hit_high_frequency"),
