@@ -397,7 +397,7 @@ def funding_step(state: dict | None, events: list[dict]) -> tuple[dict | None, l
     out = []
     for r in events:
         if r["kind"] == 0:
-            bal += int(r["cents"])
+            bal += int(r["cents"] or 0)
             continue
         eid = int(r["eid"])
         if eid in funded:
@@ -419,7 +419,7 @@ def wallet_funding(users: DataFrame, requests: DataFrame, cmds: DataFrame, perio
     """
     state = users.select(F.col("id").alias("user_id"), cents(F.col("wallet_balance")).alias("balance_cents"))
     state = state.withColumn("balance_cents", F.coalesce("balance_cents", F.lit(0)).cast("long"))
-    deps = commands(cmds, "DEPOSIT").filter(positive_amount(F.col("amount"))).select(
+    deps = commands(cmds, "DEPOSIT").filter(positive_amount(F.col("amount")) & F.col("user_id").isNotNull()).select(
         "user_id", micros(F.col("at")).alias("at_us"), F.lit(0).alias("kind"), F.col("command_id").alias("eid"),
         cents(F.col("amount")).alias("cents"),
     )
