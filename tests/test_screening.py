@@ -136,3 +136,25 @@ def test_focused_scoring_equals_whole_table(spark, sf001):
     whole = rule_verdicts(t.transfers, t.recipients, t.users).join(hot, "txn_id", "left_semi")
     part = rule_verdicts(t.transfers, t.recipients, t.users, focus=hot)
     assert sorted(map(tuple, whole.select(*cols[:4]).collect())) == sorted(map(tuple, part.select(*cols[:4]).collect()))
+
+
+def test_sender_risk_profile_matches_pandas(spark, sf001):
+    from transferlens.operators.reports import sender_risk_profile
+    from transferlens.operators.rules import rule_score
+
+    t = Tables(spark, sf001)
+    v = rule_score(t.transfers, t.recipients, t.users).cache()
+    got = {r.sender_id: r for r in sender_risk_profile(t.transfers, v).collect()}
+    tr = pd.read_parquet(os.path.join(sf001, "transfers.parquet"))
+    vp = pd.DataFrame([r.asDict() for r in v.select("txn_id", "is_fraud", "anomaly_score", "fraud_type").collect()])
+    j = tr.drop(columns=["anomaly_score"]).merge(vp, left_on="id", right_on="txn_id")
+    import math
+
+    for sender, g in j.groupby("sender_id"):
+        r = got[sender]
+        cents_total = sum(int(math.floor(abs(a) * 100 + 0.5)) * (1 if a >= 0 else -1) for a in g.source_amount)
+        types = g[g.fraud_type != "None"].fraud_type.value_counts()
+        top = sorted(types.items(), key=lambda kv: (-kv[1], kv[0]))[0][0] if len(types) else None
+        assert (r.n_transfers, r.n_recipients, r.total_cents, r.n_fraud, r.max_score, r.top_fraud_type) == (
+            len(g), g.recipient_id.nunique(), cents_total, int(g.is_fraud.sum()), g.anomaly_score.max(), top)
+        assert r.last_transfer_at == g.created_at.max().to_pydatetime()
