@@ -31,3 +31,24 @@ def test_signal_matches_brute_force(spark, name, folder):
     d = os.path.join(data_root(), folder)
     t = Tables(spark, d)
     assert_same(CASES[name](t), duck(d), statement(name), key=["txn_id"])
+
+
+def test_combined_signals_equal_single_signal_queries(spark, sf001):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, sf001)
+    combined = {r.txn_id: r for r in S.all_signals(t.transfers, t.recipients, t.users).collect()}
+    pairs = {
+        "hit_high_frequency": CASES["flag_high_frequency"], "hit_amount_spike": CASES["flag_amount_spike"],
+        "hit_new_recipient_burst": CASES["flag_new_recipient_burst"], "hit_unusual_hours": CASES["flag_unusual_hours"],
+        "hit_multiple_accounts": CASES["flag_multiple_accounts"], "hit_takeover": CASES["detect_takeover"],
+        "hit_impersonation": CASES["detect_impersonation"], "hit_smurfing": CASES["detect_smurfing"],
+        "hit_circular": CASES["detect_circular"], "hit_rapid_onboarding": CASES["detect_rapid_onboarding"],
+        "hit_probe": CASES["detect_probe"], "hit_time_evasion": CASES["detect_time_evasion"],
+    }
+    for col, make in pairs.items():
+        single = {r.txn_id: r.hit for r in make(t).select("txn_id", "hit").collect()}
+        assert single == {k: r[col] for k, r in combined.items()}, col
+    spikes = {r.txn_id: (r.prior_count, r.count_24h, r.under_count) for r in combined.values()}
+    hf = {r.txn_id: r.count_24h for r in S.flag_high_frequency(t.transfers, t.recipients).collect()}
+    assert all(spikes[k][1] == v for k, v in hf.items())

@@ -93,17 +93,18 @@ def sender_day_features(df: DataFrame, th: Thresholds = DEFAULTS, only: tuple[st
     return range_lookback(df, ["sender_id"], "ts", DAY, aggs, context_cols=ctx)
 
 
-def prior_features(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    """Previous 19 transfers of the sender: prior_count, prior_cents, and the last three gaps."""
+def _prior_aggs(th: Thresholds) -> dict:
     n = th.prior_rows
-    aggs = {
+    return {
         "prior_count": lambda w: F.count(F.lit(1)).over(w.rowsBetween(-n, -1)),
         "prior_cents": lambda w: F.sum("cents").over(w.rowsBetween(-n, -1)),
         "_t1": lambda w: F.lag("ts", 1).over(w),
         "_t2": lambda w: F.lag("ts", 2).over(w),
         "_t3": lambda w: F.lag("ts", 3).over(w),
     }
-    out = rows_lookback(df, "sender_id", "ts", "txn_id", n, aggs, bucket=DAY, context_cols=["cents"])
+
+
+def _spacing(out: DataFrame, th: Thresholds) -> DataFrame:
     g1 = (F.col("ts") - F.col("_t1")).cast("double")
     g2 = (F.col("_t1") - F.col("_t2")).cast("double")
     g3 = (F.col("_t2") - F.col("_t3")).cast("double")
@@ -113,6 +114,36 @@ def prior_features(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
     return out.withColumn("even_spacing", even).drop("_t1", "_t2", "_t3")
 
 
+def sender_frames(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
+    """The sender's 24-hour measures and previous-19-rows measures in one shuffle."""
+    from transferlens.operators.windows import day_and_rows_lookback
+
+    limit_c = int(round(th.smurf_limit * 100))
+    near_c = int(round(th.smurf_limit * 0.9 * 100))
+    under = F.col("cents") < limit_c
+    near = (F.col("cents") >= near_c) & under
+    range_aggs = {
+        "count_24h": lambda w: F.count(F.lit(1)).over(w),
+        "accounts_24h": lambda w: F.size(F.collect_set("account").over(w)).cast("long"),
+        "new_in_24h": lambda w: F.sum(F.col("first_time").cast("long")).over(w),
+        "under_count": lambda w: F.sum(F.when(under, 1).otherwise(0)).over(w).cast("long"),
+        "under_cents": lambda w: F.sum(F.when(under, F.col("cents")).otherwise(0)).over(w).cast("long"),
+        "near_limit_count": lambda w: F.sum(F.when(near, 1).otherwise(0)).over(w).cast("long"),
+    }
+    out = day_and_rows_lookback(
+        df, "sender_id", "ts", "txn_id", DAY, th.prior_rows, range_aggs, _prior_aggs(th),
+        context_cols=["account", "first_time", "cents"],
+    )
+    return _spacing(out, th)
+
+
+def prior_features(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
+    """Previous 19 transfers of the sender: prior_count, prior_cents, and the last three gaps."""
+    n = th.prior_rows
+    out = rows_lookback(df, "sender_id", "ts", "txn_id", n, _prior_aggs(th), bucket=DAY, context_cols=["cents"])
+    return _spacing(out, th)
+
+
 def probe_features(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
     """probe_count: the sender's tiny payments to the same recipient in [t - window, t)."""
     lo, hi = int(round(th.probe_low * 100)), int(round(th.probe_high * 100))
@@ -420,8 +451,7 @@ def all_signals(
         )
         closers = circular_closers(loop_span, recipients, users, th)
     df = with_first_time(df)
-    df = sender_day_features(df, th)
-    df = prior_features(df, th)
+    df = sender_frames(df, th)
     df = probe_features(df, th)
     if imp_src is None:
         df = impersonation_features(df, recipients, th)

@@ -172,3 +172,60 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
         .withColumn(name, (F.col("_carry") + F.row_number().over(inside)).cast("long"))
         .drop("_bk", "_carry")
     )
+
+
+def day_and_rows_lookback(
+    df: DataFrame,
+    key: str,
+    ts_col: str,
+    id_col: str,
+    width: int,
+    n: int,
+    range_aggs: dict[str, Callable[[WindowSpec], Column]],
+    row_aggs: dict[str, Callable[[WindowSpec], Column]],
+    *,
+    context_cols: Sequence[str] = (),
+) -> DataFrame:
+    """A time frame ``[ts - width, ts]`` and the previous ``n`` rows in one shuffle.
+
+    Each partition (key, bucket of ``width``) holds its anchors, a copy of
+    the previous bucket, and the newest ``n`` rows from before that bucket
+    (carried over the one-row-per-bucket table). That set contains both
+    every row of the time frame and the ``n`` rows before any anchor, so the
+    range aggregates (ordered by ``ts``) and the row aggregates (ordered by
+    ``ts, id``) share the exchange and only differ in their sort.
+    """
+    b = F.floor(F.col(ts_col) / F.lit(width)).cast("long")
+    anchors = df.withColumn(BUCKET, b).withColumn(ANCHOR, F.lit(True))
+    keep = {key, ts_col, id_col, BUCKET, ANCHOR, *context_cols}
+    prev_copy = _context_copy(
+        anchors.withColumn(BUCKET, F.col(BUCKET) + 1).withColumn(ANCHOR, F.lit(False)), keep
+    )
+    carried = [ts_col, id_col, *[c for c in context_cols if c not in (ts_col, id_col)]]
+    newest = Window.partitionBy(key, BUCKET).orderBy(F.col(ts_col).desc(), F.col(id_col).desc())
+    tails = (
+        anchors.select(key, BUCKET, *carried)
+        .withColumn("_rn", F.row_number().over(newest))
+        .filter(F.col("_rn") <= n)
+        .groupBy(key, BUCKET)
+        .agg(F.collect_list(F.struct(F.col(BUCKET).alias("_src"), *carried)).alias("_tail"))
+    )
+    prev = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(-n, -1)
+    older = (
+        tails.withColumn("_prev", F.flatten(F.collect_list("_tail").over(prev)))
+        .select(key, BUCKET, F.explode("_prev").alias("_c"))
+        # Rows of the bucket just before are already there as the previous-bucket copy.
+        .filter(F.col("_c._src") < F.col(BUCKET) - 1)
+        .select(key, BUCKET, *[F.col(f"_c.{c}").alias(c) for c in carried])
+    )
+    older = older.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= n).drop("_rn")
+    older = older.withColumn(ANCHOR, F.lit(False))
+    missing = [f for f in anchors.schema.fields if f.name not in older.columns]
+    older = older.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]).select(*anchors.columns)
+    unioned = anchors.unionByName(prev_copy).unionByName(older)
+    w_range = Window.partitionBy(key, BUCKET).orderBy(ts_col).rangeBetween(-width, 0)
+    w_rows = Window.partitionBy(key, BUCKET).orderBy(ts_col, id_col)
+    out = unioned.select(
+        "*", *[fn(w_range).alias(k) for k, fn in range_aggs.items()], *[fn(w_rows).alias(k) for k, fn in row_aggs.items()]
+    )
+    return out.filter(F.col(ANCHOR)).drop(ANCHOR, BUCKET)
