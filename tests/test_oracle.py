@@ -59,6 +59,7 @@ CASES = {
     "recent_remediations": (J.recent_remediations_job, ["analysis_id"], None),
     "reverification_by_priority": (J.reverification_by_priority_job, ["source", "source_id"], None),
     "enrich_profiles": (J.enrich_profiles_job, ["txn_id"], None),
+    "corridor_pricing_drift": (J.corridor_pricing_drift_job, ["day", "source_currency", "target_currency"], None),
     "upsert_rates": (J.upsert_rates_job, ["source_currency", "target_currency"],
                      ["source_currency", "target_currency", "rate", "fee_percentage", "created_at", "updated_at"]),
 }

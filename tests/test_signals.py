@@ -52,3 +52,15 @@ def test_combined_signals_equal_single_signal_queries(spark, sf001):
     spikes = {r.txn_id: (r.prior_count, r.count_24h, r.under_count) for r in combined.values()}
     hf = {r.txn_id: r.count_24h for r in S.flag_high_frequency(t.transfers, t.recipients).collect()}
     assert all(spikes[k][1] == v for k, v in hf.items())
+
+
+def test_weekly_signal_counts_add_up(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from transferlens.plans import jobs as J
+
+    w = J.weekly_signal_counts_job(spark, sf001)
+    t = Tables(spark, sf001)
+    assert w.agg(F.sum("n_transfers")).first()[0] == t.transfers.count()
+    smurf = S.detect_smurfing(t.transfers, t.recipients).filter("hit").count()
+    assert w.agg(F.sum("smurfing_hits")).first()[0] == smurf

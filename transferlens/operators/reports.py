@@ -101,3 +101,34 @@ def approx_daily_active_senders(transfers: DataFrame, rsd: float = 0.005) -> Dat
         F.approx_count_distinct("sender_id", rsd).cast("double").alias("est_senders"),
         F.approx_count_distinct("recipient_id", rsd).cast("double").alias("est_recipients"),
     )
+
+
+def corridor_pricing_drift(priced: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per day and stored corridor: transfers whose stored price differs from a reprice at current rates.
+
+    ``priced`` is the output of ``price_transfers``. Differences are summed
+    in whole cents so the report does not depend on partitioning.
+    """
+    t = transfers.select(
+        F.col("id").alias("txn_id"), F.to_date("created_at").alias("day"), F.col("source_currency").alias("stored_source"),
+        F.col("target_currency").alias("stored_target"), F.col("fee").alias("stored_fee"),
+        F.col("target_amount").alias("stored_target_amount"),
+    )
+    p = priced.select("txn_id", "fee", "target_amount", "matches_stored")
+    j = t.join(p, "txn_id", "left")
+    fee_diff = F.abs(cents(F.col("fee")) - cents(F.col("stored_fee")))
+    return j.groupBy("day", F.col("stored_source").alias("source_currency"), F.col("stored_target").alias("target_currency")).agg(
+        F.count(F.lit(1)).alias("n_transfers"),
+        F.count_if(F.col("matches_stored").isNull()).alias("unpriced"),
+        F.count_if(~F.col("matches_stored")).alias("drifted"),
+        F.coalesce(F.sum(F.when(~F.col("matches_stored"), fee_diff)), F.lit(0)).cast("long").alias("fee_drift_cents"),
+    )
+
+
+def weekly_signal_counts(signals: DataFrame) -> DataFrame:
+    """Per sender and week (Monday start): transfers and how many hit each of the twelve signals."""
+    hits = [c for c in signals.columns if c.startswith("hit_")]
+    return signals.groupBy("sender_id", F.date_trunc("week", F.col("created_at")).cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("n_transfers"),
+        *[F.count_if(F.col(c)).alias(c[4:] + "_hits") for c in hits],
+    )

@@ -621,3 +621,17 @@ def stream_velocity_job(spark, data_dir, out_dir: str | None = None):
     q = start_velocity_stream(spark, stream_table(spark, data_dir, "transfers"), _t(spark, data_dir).recipients, out)
     q.awaitTermination()
     return velocity_results(spark, out)
+
+
+# Reports of our own ----------------------------------------------------------------
+
+def corridor_pricing_drift_job(spark, data_dir):
+    """Daily count of transfers whose stored fee or target amount differs from today's pricing."""
+    t = _t(spark, data_dir)
+    return RP.corridor_pricing_drift(P.price_transfers(t.transfers, t.users, t.recipients, t.exchange_rates), t.transfers)
+
+
+def weekly_signal_counts_job(spark, data_dir):
+    """Per sender and week, how often each fraud signal fired."""
+    t = _t(spark, data_dir)
+    return RP.weekly_signal_counts(S.all_signals(t.transfers, t.recipients, t.users))
