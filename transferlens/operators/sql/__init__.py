@@ -20,3 +20,12 @@ def available() -> list[str]:
 
 # NaN is tested through its text form: DuckDB can fold isnan() to false from
 # Parquet column statistics that leave NaN out.
+
+# Statements that state only some of a query's columns; the others (new ids,
+# free-text wording) are open and are not compared.
+PARTIAL = frozenset({"fallback_score", "register_users", "transfer_intake", "rate_table_maintenance", "upsert_rates"})
+
+
+def complete() -> list[str]:
+    """Names whose statement gives every column of the query's result."""
+    return [n for n in available() if n not in PARTIAL]
