@@ -42,6 +42,14 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _finish(res: DataFrame, out: str, name: str = "results") -> DataFrame:
+    """Write a job's result next to its other outputs, free the cached input and return the written table."""
+    path = sinks.snapshot_path(out, name)
+    res.write.parquet(path)
+    res.unpersist()
+    return res.sparkSession.read.parquet(path)
+
+
 # Scans and lookups ----------------------------------------------------------
 
 def table_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +182,7 @@ def transfer_intake_job(spark, data_dir, out_dir: str | None = None):
     sinks.append_new(res.filter(F.col("error").isNotNull()).select("request_id", "sender_id", "recipient_id", "source_amount", "error"),
                      sinks.out_path(out, "rejected_requests"), ["request_id"])
     sinks.append_new(ok.select("request_id", "txn_id"), ledger, ["request_id"])
-    return res.drop("at")
+    return _finish(res.drop("at"), out)
 
 
 def bulk_csv_read_job(spark, data_dir):
@@ -197,7 +205,7 @@ def bulk_transfer_intake_job(spark, data_dir, out_dir: str | None = None):
     sinks.append_new(new, sinks.out_path(out, "transfers"), ["id"])
     sinks.append_new(IN.queue_enqueue(new, t.transfer_queue), sinks.out_path(out, "transfer_queue"), ["txn_id"])
     sinks.write_table(IN.bulk_summary(res, t.bulk_uploads), sinks.out_path(out, "bulk_summary"))
-    return res
+    return _finish(res, out)
 
 
 def bulk_summary_job(spark, data_dir):
@@ -208,8 +216,9 @@ def bulk_summary_job(spark, data_dir):
 def queue_enqueue_job(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
     rows = IN.queue_enqueue(t.transfers, t.transfer_queue).cache()
-    sinks.append_new(rows, sinks.out_path(_out(spark, out_dir, "queue_enqueue"), "transfer_queue"), ["txn_id"])
-    return rows
+    out = _out(spark, out_dir, "queue_enqueue")
+    sinks.append_new(rows, sinks.out_path(out, "transfer_queue"), ["txn_id"])
+    return _finish(rows, out)
 
 
 # Accounts ----------------------------------------------------------------------
@@ -217,8 +226,9 @@ def queue_enqueue_job(spark, data_dir, out_dir: str | None = None):
 def register_users_job(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
     res = A.register_users(t.users, t.account_commands).cache()
-    sinks.append_new(A.new_user_rows(res), sinks.out_path(_out(spark, out_dir, "register_users"), "users"), ["id"])
-    return res.select("command_id", "email", "error", "user_id", "role", "kyc_status", "wallet_balance", "wallet_frozen")
+    out = _out(spark, out_dir, "register_users")
+    sinks.append_new(A.new_user_rows(res), sinks.out_path(out, "users"), ["id"])
+    return _finish(res.select("command_id", "email", "error", "user_id", "role", "kyc_status", "wallet_balance", "wallet_frozen"), out)
 
 
 def apply_deposits_job(spark, data_dir, out_dir: str | None = None):
@@ -584,7 +594,9 @@ def learned_fraud_classifier_job(spark, data_dir, out_dir: str | None = None):
     out = _out(spark, out_dir, "learned_fraud_classifier")
     model.write().overwrite().save(sinks.out_path(out, "model"))
     spark.createDataFrame([(float(auc),)], "evaluation_auc double").write.mode("overwrite").json(sinks.out_path(out, "evaluation"))
-    return scores
+    path = sinks.snapshot_path(out, "scores")
+    scores.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fraud_screening_batch_job(spark, data_dir, out_dir: str | None = None):
