@@ -9,11 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "transferlens") -> SparkSession:
-    """A session with the settings every job here assumes: UTC, AQE on, UI off."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "transferlens", driver_memory: str = "8g",
+) -> SparkSession:
+    """A session with the settings every job here assumes: UTC, AQE on, UI off.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    mode keeps all executors inside the driver).
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
