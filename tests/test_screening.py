@@ -96,6 +96,7 @@ def test_remediation_apply_matches_python(spark, sf001):
 
 
 def test_export_records(spark):
+    # Made-up uploads, one with an invalid UTF-8 byte and one with nulls.
     rows = [(1, 5, "a.csv", dt.datetime(2025, 3, 1, 10, 0, 0), b"ok\xff"),
             (2, 6, None, dt.datetime(2025, 3, 1, 10, 0, 0, 250), None)]
     df = spark.createDataFrame(rows, "upload_id long, sender_id long, file_name string, uploaded_at timestamp_ntz, content binary")
