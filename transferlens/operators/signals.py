@@ -79,20 +79,31 @@ def sender_day_features(df: DataFrame, th: Thresholds = DEFAULTS, only: tuple[st
     near = (F.col("cents") >= near_c) & under
     aggs = {
         "count_24h": lambda w: F.count(F.lit(1)).over(w),
-        "accounts_24h": lambda w: F.size(F.collect_set("account").over(w)).cast("long"),
         "new_in_24h": lambda w: F.sum(F.col("first_time").cast("long")).over(w),
         "under_count": lambda w: F.sum(F.when(under, 1).otherwise(0)).over(w).cast("long"),
         "under_cents": lambda w: F.sum(F.when(under, F.col("cents")).otherwise(0)).over(w).cast("long"),
         "near_limit_count": lambda w: F.sum(F.when(near, 1).otherwise(0)).over(w).cast("long"),
     }
-    reads = {"count_24h": [], "accounts_24h": ["account"], "new_in_24h": ["first_time"],
+    reads = {"count_24h": [], "new_in_24h": ["first_time"],
              "under_count": ["cents"], "under_cents": ["cents"], "near_limit_count": ["cents"]}
+    want_accounts = only is None or "accounts_24h" in only
     if only is not None:
         aggs = {k: v for k, v in aggs.items() if k in only}
+    if want_accounts:
+        df = accounts_24h(df)
+    if not aggs:
+        return df
     ctx = sorted({c for k in aggs for c in reads[k]})
     return range_lookback(df, ["sender_id"], "ts", DAY, aggs, context_cols=ctx)
 
 
+def accounts_24h(df: DataFrame) -> DataFrame:
+    """accounts_24h: distinct accounts the sender paid in [t - 24 h, t], by enter/leave prefix sums."""
+    from transferlens.operators.windows import distinct_in_range
+
+    return distinct_in_range(df, "sender_id", "account", "ts", "txn_id", DAY, DAY, "accounts_24h")
+
+
 def _prior_aggs(th: Thresholds) -> dict:
     n = th.prior_rows
     return {
@@ -122,9 +133,9 @@ def sender_frames(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
     near_c = int(round(th.smurf_limit * 0.9 * 100))
     under = F.col("cents") < limit_c
     near = (F.col("cents") >= near_c) & under
+    df = accounts_24h(df)
     range_aggs = {
         "count_24h": lambda w: F.count(F.lit(1)).over(w),
-        "accounts_24h": lambda w: F.size(F.collect_set("account").over(w)).cast("long"),
         "new_in_24h": lambda w: F.sum(F.col("first_time").cast("long")).over(w),
         "under_count": lambda w: F.sum(F.when(under, 1).otherwise(0)).over(w).cast("long"),
         "under_cents": lambda w: F.sum(F.when(under, F.col("cents")).otherwise(0)).over(w).cast("long"),
@@ -132,7 +143,7 @@ def sender_frames(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
     }
     out = day_and_rows_lookback(
         df, "sender_id", "ts", "txn_id", DAY, th.prior_rows, range_aggs, _prior_aggs(th),
-        context_cols=["account", "first_time", "cents"],
+        context_cols=["first_time", "cents"],
     )
     return _spacing(out, th)
 
@@ -168,16 +179,23 @@ def account_names(recipients: DataFrame) -> DataFrame:
 def impersonation_features(df: DataFrame, recipients: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
     """senders_7d over the account's 7-day frame and names_by_t, the names saved by t.
 
-    Transfers to unknown recipients have no account and get zero counts.
+    The distinct sender count uses prefix sums of enter/leave events (see
+    ``distinct_in_range``), so a popular account costs the same per transfer
+    as any other. Transfers to unknown recipients have no account and get
+    zero counts.
     """
-    aggs = {"_senders": lambda w: F.size(F.collect_set("sender_id").over(w)).cast("long")}
-    windowed = range_lookback(df, ["account"], "ts", th.impersonation_days * DAY, aggs, context_cols=["sender_id"])
-    named = windowed.join(account_names(recipients), "account", "left")
-    known = F.col("account").isNotNull()
-    return named.withColumn("senders_7d", F.when(known, F.col("_senders")).otherwise(F.lit(0).cast("long"))).withColumn(
+    from transferlens.operators.windows import distinct_in_range
+
+    width = th.impersonation_days * DAY
+    counted = distinct_in_range(
+        df.withColumn("_acct_sender", F.when(F.col("account").isNotNull(), F.col("sender_id"))),
+        "account", "_acct_sender", "ts", "txn_id", width, width, "senders_7d",
+    ).drop("_acct_sender")
+    named = counted.join(account_names(recipients), "account", "left")
+    return named.withColumn(
         "names_by_t",
         F.size(F.filter(F.coalesce(F.col("_name_times"), F.array()), lambda x: x <= F.col("created_at"))).cast("long"),
-    ).drop("_name_times", "_senders")
+    ).drop("_name_times")
 
 
 def recipient_owners(recipients: DataFrame, users: DataFrame) -> DataFrame:

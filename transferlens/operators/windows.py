@@ -229,3 +229,55 @@ def day_and_rows_lookback(
         "*", *[fn(w_range).alias(k) for k, fn in range_aggs.items()], *[fn(w_rows).alias(k) for k, fn in row_aggs.items()]
     )
     return out.filter(F.col(ANCHOR)).drop(ANCHOR, BUCKET)
+
+
+def distinct_in_range(
+    df: DataFrame,
+    key: str,
+    item: str,
+    ts_col: str,
+    id_col: str,
+    width: int,
+    bucket: int,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: distinct non-null ``item`` values among the key's rows with ts in [ts - width, ts].
+
+    Sliding ``collect_set`` frames cost the frame size per row. Here each row
+    instead becomes two events: +1 at its time and -1 when it stops being its
+    item's latest row in the frame (at the item's next row, or ``width``
+    later). The distinct count at a row is then a prefix sum of events up to
+    its time, computed per (key, time bucket) with the sum of earlier buckets
+    carried in. The next row of an item is found the same way, per (key,
+    item, bucket) with the next bucket's first row carried back. No task
+    holds more than one bucket of a key.
+    """
+    b = F.floor(F.col(ts_col) / F.lit(bucket)).cast("long")
+    rows = df.filter(F.col(item).isNotNull()).select(key, item, ts_col, id_col).withColumn("_b", b)
+    # Next row of the same (key, item): inside the bucket, else the first row of the next non-empty bucket.
+    firsts = rows.groupBy(key, item, "_b").agg(F.min(ts_col).alias("_first"))
+    nxt_bucket = firsts.select(
+        key, item, "_b", F.lead("_first").over(Window.partitionBy(key, item).orderBy("_b")).alias("_next_first")
+    )
+    inside = Window.partitionBy(key, item, "_b").orderBy(ts_col, id_col)
+    with_next = rows.join(nxt_bucket, [key, item, "_b"], "left").withColumn(
+        "_next", F.coalesce(F.lead(ts_col).over(inside), F.col("_next_first"))
+    )
+    end = F.least(F.coalesce(F.col("_next"), F.col(ts_col) + F.lit(width + 1)), F.col(ts_col) + F.lit(width + 1))
+    adds = with_next.select(key, F.col(ts_col).alias("_t"), F.lit(1).alias("_w"), F.col(id_col).alias("_row"))
+    drops = with_next.select(key, end.alias("_t"), F.lit(-1).alias("_w"), F.lit(None).cast(df.schema[id_col].dataType).alias("_row"))
+    events = adds.unionByName(drops).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)).cast("long"))
+    per_bucket = events.groupBy(key, "_b").agg(F.sum("_w").alias("_bw"))
+    carry = per_bucket.select(
+        key, "_b",
+        F.coalesce(F.sum("_bw").over(Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"),
+    )
+    upto = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    counted = (
+        events.join(carry, [key, "_b"], "left")
+        .withColumn(name, (F.coalesce(F.col("_carry"), F.lit(0)) + F.sum("_w").over(upto)).cast("long"))
+        .filter(F.col("_row").isNotNull())
+        .select(F.col("_row").alias(id_col), name)
+    )
+    out = df.join(counted, id_col, "left")
+    return out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("long")))
