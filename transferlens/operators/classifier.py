@@ -39,11 +39,12 @@ def outcome_labels(updates: DataFrame) -> DataFrame:
 def feature_table(transfers: DataFrame, recipients: DataFrame, users: DataFrame) -> DataFrame:
     """Look-back features per transfer (no status, verdict or review columns)."""
     df = S.with_recipient(S.transfer_base(transfers), recipients)
-    df = S.with_first_time(df)
-    df = S.sender_day_features(df)
-    df = S.prior_features(df)
+    accounts = S.accounts_table(df)
+    imp = S.impersonation_table(df, recipients)
+    df = S.sender_frames(S.with_first_time(df))
     df = S.probe_features(df)
-    df = S.impersonation_features(df, recipients)
+    df = S.with_counts(df, accounts, "accounts_24h")
+    df = S.with_counts(df, imp, "senders_7d", "names_by_t")
     df = S.with_signup(df, users)
     cur = transfers.select(F.col("id").alias("txn_id"), (F.col("source_currency") != F.col("target_currency")).alias("_x"))
     df = df.join(cur, "txn_id", "left")
@@ -70,7 +71,11 @@ def learned_fraud_classifier(
     split_at: str = "2025-03-17 00:00:00", seed: int = 7,
 ) -> tuple[DataFrame, PipelineModel, float]:
     """Fit on labelled transfers before ``split_at``; return (scores, model, evaluation AUC)."""
-    feats = feature_table(transfers, recipients, users).cache()
+    feats = feature_table(transfers, recipients, users)
+    # Training passes over the features many times; a partition per core
+    # keeps per-iteration task overhead in check without capping the rows.
+    parts = max(transfers.sparkSession.sparkContext.defaultParallelism, feats.rdd.getNumPartitions() // 8)
+    feats = feats.repartition(parts).cache()
     labelled = feats.join(outcome_labels(updates), "txn_id", "inner")
     cut = F.lit(split_at).cast("timestamp_ntz")
     train = labelled.filter(F.col("created_at") < cut)

@@ -97,11 +97,25 @@ def sender_day_features(df: DataFrame, th: Thresholds = DEFAULTS, only: tuple[st
     return range_lookback(df, ["sender_id"], "ts", DAY, aggs, context_cols=ctx)
 
 
-def accounts_24h(df: DataFrame) -> DataFrame:
-    """accounts_24h: distinct accounts the sender paid in [t - 24 h, t], by enter/leave prefix sums."""
+def accounts_table(base: DataFrame) -> DataFrame:
+    """(txn_id, accounts_24h): distinct accounts the sender paid in [t - 24 h, t], by enter/leave prefix sums."""
     from transferlens.operators.windows import distinct_in_range
 
-    return distinct_in_range(df, "sender_id", "account", "ts", "txn_id", DAY, DAY, "accounts_24h")
+    narrow = base.select("txn_id", "sender_id", "account", "ts")
+    return distinct_in_range(narrow, "sender_id", "account", "ts", "txn_id", DAY, DAY, "accounts_24h")
+
+
+def with_counts(df: DataFrame, counts: DataFrame, *names: str) -> DataFrame:
+    """Join per-transfer counts back; a transfer without a count has 0."""
+    out = df.join(counts, "txn_id", "left")
+    for n in names:
+        out = out.withColumn(n, F.coalesce(F.col(n), F.lit(0).cast("long")))
+    return out
+
+
+def accounts_24h(df: DataFrame) -> DataFrame:
+    """Add accounts_24h to transfers that carry their account."""
+    return with_counts(df, accounts_table(df), "accounts_24h")
 
 
 def _prior_aggs(th: Thresholds) -> dict:
@@ -133,7 +147,6 @@ def sender_frames(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
     near_c = int(round(th.smurf_limit * 0.9 * 100))
     under = F.col("cents") < limit_c
     near = (F.col("cents") >= near_c) & under
-    df = accounts_24h(df)
     range_aggs = {
         "count_24h": lambda w: F.count(F.lit(1)).over(w),
         "new_in_24h": lambda w: F.sum(F.col("first_time").cast("long")).over(w),
@@ -176,26 +189,29 @@ def account_names(recipients: DataFrame) -> DataFrame:
     return per_name.groupBy("account").agg(F.collect_list("first_saved").alias("_name_times"))
 
 
-def impersonation_features(df: DataFrame, recipients: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    """senders_7d over the account's 7-day frame and names_by_t, the names saved by t.
+def impersonation_table(df: DataFrame, recipients: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
+    """(txn_id, senders_7d, names_by_t) for transfers with a known account.
 
-    The distinct sender count uses prefix sums of enter/leave events (see
+    senders_7d counts distinct senders paying the account in the 7 days up to
+    the transfer, by prefix sums of enter/leave events (see
     ``distinct_in_range``), so a popular account costs the same per transfer
-    as any other. Transfers to unknown recipients have no account and get
-    zero counts.
+    as any other; names_by_t counts the account's distinct saved names by t.
     """
     from transferlens.operators.windows import distinct_in_range
 
     width = th.impersonation_days * DAY
-    counted = distinct_in_range(
-        df.withColumn("_acct_sender", F.when(F.col("account").isNotNull(), F.col("sender_id"))),
-        "account", "_acct_sender", "ts", "txn_id", width, width, "senders_7d",
-    ).drop("_acct_sender")
-    named = counted.join(account_names(recipients), "account", "left")
-    return named.withColumn(
-        "names_by_t",
-        F.size(F.filter(F.coalesce(F.col("_name_times"), F.array()), lambda x: x <= F.col("created_at"))).cast("long"),
-    ).drop("_name_times")
+    known = df.filter(F.col("account").isNotNull()).select("txn_id", "sender_id", "account", "ts", "created_at")
+    senders = distinct_in_range(known, "account", "sender_id", "ts", "txn_id", width, width, "senders_7d")
+    names = known.join(account_names(recipients), "account", "left").select(
+        "txn_id",
+        F.size(F.filter(F.coalesce(F.col("_name_times"), F.array()), lambda x: x <= F.col("created_at"))).cast("long").alias("names_by_t"),
+    )
+    return names.join(senders, "txn_id", "left")
+
+
+def impersonation_features(df: DataFrame, recipients: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
+    """Add senders_7d and names_by_t; transfers to unknown recipients get zero counts."""
+    return with_counts(df, impersonation_table(df, recipients, th), "senders_7d", "names_by_t")
 
 
 def recipient_owners(recipients: DataFrame, users: DataFrame) -> DataFrame:
@@ -436,7 +452,7 @@ def detect_time_evasion(transfers: DataFrame, th: Thresholds = DEFAULTS) -> Data
 
 def all_signals(
     transfers: DataFrame, recipients: DataFrame, users: DataFrame, th: Thresholds = DEFAULTS,
-    focus: DataFrame | None = None,
+    focus: DataFrame | None = None, loops: bool = True,
 ) -> DataFrame:
     """Every feature and hit of the twelve signals, one row per transfer.
 
@@ -446,11 +462,12 @@ def all_signals(
     first payments, probes), transfers to the focus accounts in the 7 days
     before (impersonation), and hops in the 72 hours before (money loops).
     The result for a focus transfer equals its row of the whole-table run.
+    ``loops=False`` skips money-loop detection (loop_users stays null).
     """
     if focus is None:
         df = with_recipient(transfer_base(transfers), recipients)
         closers = circular_closers(transfers, recipients, users, th)
-        imp_src = None
+        imp_src = df
     else:
         target = transfers.join(focus.select(F.col("txn_id").alias("id")), "id", "left_semi")
         span = target.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
@@ -468,19 +485,20 @@ def all_signals(
             (F.col("created_at") >= lo - F.expr(f"INTERVAL {th.circular_window_hours} HOURS")) & (F.col("created_at") <= hi)
         )
         closers = circular_closers(loop_span, recipients, users, th)
+    accounts = accounts_table(df)
+    imp = impersonation_table(imp_src, recipients, th)
     df = with_first_time(df)
     df = sender_frames(df, th)
     df = probe_features(df, th)
-    if imp_src is None:
-        df = impersonation_features(df, recipients, th)
-    else:
-        imp = impersonation_features(imp_src, recipients, th).select("txn_id", "senders_7d", "names_by_t")
-        df = df.join(focus.select("txn_id"), "txn_id", "left_semi").join(imp, "txn_id", "left")
-        df = df.withColumn("senders_7d", F.coalesce("senders_7d", F.lit(0).cast("long"))).withColumn(
-            "names_by_t", F.coalesce("names_by_t", F.lit(0).cast("long"))
-        )
+    if focus is not None:
+        df = df.join(focus.select("txn_id"), "txn_id", "left_semi")
+    df = with_counts(df, accounts, "accounts_24h")
+    df = with_counts(df, imp, "senders_7d", "names_by_t")
     df = with_signup(df, users)
-    df = df.join(closers, "txn_id", "left")
+    if loops:
+        df = df.join(closers, "txn_id", "left")
+    else:
+        df = df.withColumn("loop_users", F.lit(None).cast("int"))
     return df.select(
         "*",
         hit_high_frequency(th).alias("hit_high_frequency"),

@@ -241,7 +241,10 @@ def distinct_in_range(
     bucket: int,
     name: str,
 ) -> DataFrame:
-    """Add ``name``: distinct non-null ``item`` values among the key's rows with ts in [ts - width, ts].
+    """(id, ``name``): distinct non-null ``item`` values among the key's rows with ts in [ts - width, ts].
+
+    Only rows with a non-null item get a row; callers join the counts back
+    (a missing count is 0), so the wide input is not carried through.
 
     Sliding ``collect_set`` frames cost the frame size per row. Here each row
     instead becomes two events: +1 at its time and -1 when it stops being its
@@ -273,11 +276,9 @@ def distinct_in_range(
         F.coalesce(F.sum("_bw").over(Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"),
     )
     upto = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
-    counted = (
+    return (
         events.join(carry, [key, "_b"], "left")
         .withColumn(name, (F.coalesce(F.col("_carry"), F.lit(0)) + F.sum("_w").over(upto)).cast("long"))
         .filter(F.col("_row").isNotNull())
         .select(F.col("_row").alias(id_col), name)
     )
-    out = df.join(counted, id_col, "left")
-    return out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("long")))
