@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transferlens.functions.text import account_number_key
 from transferlens.operators.signals import hops
-from transferlens.session import checkpoint_root
+from transferlens.session import checkpoint_root, staged
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -31,28 +31,43 @@ def sender_account_edges(transfers: DataFrame, recipients: DataFrame) -> DataFra
     return transfers.select("sender_id", "recipient_id").join(r, "recipient_id", "inner").select("sender_id", "account").distinct()
 
 
-def fraud_ring_components(transfers: DataFrame, recipients: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of senders linked through accounts they both paid.
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``node`` and ``component``, the smallest node reachable, for every node on an edge between ``a`` and ``b``.
 
-    Labels start as the sender's own id and flow sender -> account -> sender
-    as minima until nothing changes; the final label is the smallest sender
-    id of the component.
+    Alternating star steps: each node's larger neighbours, then its smaller
+    ones, are tied to the smallest node next to it, until only stars are left.
+    Distances shrink by a constant factor, so long chains take few rounds; the
+    number of edges never grows. Rows with a null end are left out.
     """
-    edges = _cut(sender_account_edges(transfers, recipients))
-    labels = _cut(edges.select("sender_id").distinct().withColumn("label", F.col("sender_id")))
-    for _ in range(max_rounds):
-        acct = edges.join(labels, "sender_id").groupBy("account").agg(F.min("label").alias("alabel"))
-        nxt = edges.join(acct, "account").groupBy("sender_id").agg(F.min("alabel").alias("nlabel"))
-        joined = labels.join(nxt, "sender_id", "left").select(
-            "sender_id", "label", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("nl")
-        )
-        joined = _cut(joined)
-        changed = joined.filter(F.col("nl") != F.col("label")).limit(1).count()
-        labels = _cut(joined.select("sender_id", F.col("nl").alias("label")))
-        if changed == 0:
+    edges = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(F.col(a).isNotNull() & F.col(b).isNotNull())
+    nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    edges, before = staged(edges.filter("u != v").distinct(), "components"), None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        edges = staged(small.select("e.u", "e.v").filter("u != v").distinct(), "components")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    else:
-        raise RuntimeError("components did not converge")
+        before = now
+    return nodes.join(edges.select(F.col("u").alias("node"), F.col("v").alias("component")), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+
+
+def fraud_ring_components(transfers: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Connected components of senders linked through accounts they both paid.
+
+    Each account ties its senders to the smallest of them; a ring is named
+    after the smallest sender id it holds.
+    """
+    edges = staged(sender_account_edges(transfers, recipients), "ring-edges")
+    first = edges.groupBy("account").agg(F.min("sender_id").alias("first_sender"))
+    labels = connected_components(edges.join(first, "account"), "sender_id", "first_sender")
+    labels = staged(labels.select(F.col("node").alias("sender_id"), F.col("component").alias("label")), "ring-labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ring_size"))
     accts = edges.join(labels, "sender_id").select("label", "account").distinct().groupBy("label").agg(
         F.count(F.lit(1)).alias("ring_accounts")

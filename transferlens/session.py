@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -62,6 +62,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "transferlens", job, uuid.uuid4().hex)
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read back.
+
+    Later steps that read it twice see the same rows, and a lost executor
+    costs a reread instead of the whole lineage.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[int] = set()
 
 
