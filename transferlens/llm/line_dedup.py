@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.llm.common import WHITE, ascii_lower
+from transferlens.session import staged
 
 
 def shared_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
@@ -25,8 +26,9 @@ def shared_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     # Two differently seeded hashes: with one alone, a large corpus would hold chance collisions.
     lines = lines.select("id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     holders = lines.select("h1", "h2", "id").distinct().groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min("id").alias("owner"))
-    shared = holders.filter(F.col("n") >= min_docs).select("h1", "h2", "owner")
-    # A line in a large share of all documents makes one large join key, which adaptive execution splits.
+    # A line in a large share of all documents makes one large join key. Adaptive execution splits it, as long as
+    # the grouping above is not part of the same stage; so its result is written first.
+    shared = staged(holders.filter(F.col("n") >= min_docs).select("h1", "h2", "owner"), "shared-lines")
     lost = lines.join(shared, ["h1", "h2"]).filter("id > owner")
     return lost.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("pos")).alias("dropped"))
 
