@@ -165,10 +165,10 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     blocks = F.explode(F.array(*(F.struct(F.lit(i).alias("block"), turned_left(F.col("bits"), i * BLOCK_BITS).alias("turned")) for i in range(64 // BLOCK_BITS))))
     keyed = prints.select("rep", blocks.alias("t")).select("rep", "t.*")
     keyed = keyed.withColumn("lead", F.shiftrightunsigned("turned", 64 - BLOCK_BITS))
-    # At most 4 x 65,536 runs exist, whatever the input; the hint holds for this bounded table only.
-    runs = keyed.groupBy("block", "lead").agg(F.count("*").alias("n")).filter("n > 1")
-    keyed = keyed.join(F.broadcast(runs), ["block", "lead"])
-    parts = F.ceil(F.col("n") / RUN_ROWS).cast("int")
+    # Large runs only, of which at most 4 x 65,536 exist whatever the input; so they may be broadcast.
+    runs = keyed.groupBy("block", "lead").agg(F.count("*").alias("n")).filter(F.col("n") > RUN_ROWS)
+    keyed = keyed.join(F.broadcast(runs), ["block", "lead"], "left")
+    parts = F.coalesce(F.ceil(F.col("n") / RUN_ROWS), F.lit(1)).cast("int")
     part = F.pmod(F.xxhash64("turned"), parts).cast("int")
     cell = F.transform(F.sequence(F.lit(0), parts - 1), lambda x: F.least(x, part) * parts + F.greatest(x, part))
     keyed = keyed.select("rep", "turned", "block", "lead", F.explode(cell).alias("cell"))
