@@ -40,8 +40,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     number of edges never grows. Rows with a null end are left out.
     """
     edges = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(F.col(a).isNotNull() & F.col(b).isNotNull())
+    edges, before = staged(edges.distinct(), "components"), None
     nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    edges, before = staged(edges.filter("u != v").distinct(), "components"), None
+    edges = edges.filter("u != v")
     while True:
         both = edges.union(edges.select("v", "u"))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
