@@ -2,11 +2,12 @@
 
 import os
 import re
-from collections import defaultdict, deque
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from transferlens.operators.graph import connected_components
 from transferlens.plans import jobs as J
 
 
@@ -52,31 +53,10 @@ def test_rings_are_connected_components(spark, sf001):
             assert (got[s].ring_id, got[s].ring_size, got[s].ring_accounts) == (min(members), len(members), len(accts))
 
 
-def test_reach_matches_breadth_first_search(spark, sf001):
-    tr, rc, us = _tables(sf001)
-    names = us.assign(n=us.full_name.map(_norm)).groupby("n").id.agg(list)
-    owner = {n: ids[0] for n, ids in names.items() if len(ids) == 1}
-    rowner = {r.id: owner.get(_norm(r.name)) for r in rc.itertuples()}
-    edges = defaultdict(set)
-    for r in tr.itertuples():
-        o = rowner.get(r.recipient_id)
-        if o is not None and o != r.sender_id:
-            edges[r.sender_id].add(o)
-    got = {r.user_id: r for r in J.money_flow_reach_job(spark, sf001).collect()}
-    assert set(got) == set(edges)
-    for u in edges:
-        dist = {}
-        q = deque([(v, 1) for v in edges[u]])
-        while q:
-            v, d = q.popleft()
-            if v in dist:
-                continue
-            dist[v] = d
-            q.extend((w, d + 1) for w in edges.get(v, ()) if w not in dist)
-        others = {v: d for v, d in dist.items() if v != u}
-        assert got[u].reach_count == len(others)
-        assert got[u].on_cycle == (u in dist)
-        assert got[u].max_depth == (max(others.values()) if others else None)
+def test_components_of_a_long_chain(spark):
+    chain = [(i, i + 1) for i in range(1, 300)] + [(1000, 1001), (1001, 1000), (2000, 2000), (None, 5)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long").repartition(7), "a", "b").collect()}
+    assert got == {i: 1 for i in range(1, 301)} | {1000: 1000, 1001: 1000, 2000: 2000}
 
 
 def test_sketches_within_bounds(spark, sf001):

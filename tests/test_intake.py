@@ -66,15 +66,36 @@ def test_references_are_distinct_new_and_stable(spark, sf001):
     assert all(re.fullmatch(r"REMIT-[0-9]{8}", v) for v in a.values())
 
 
-def test_reference_collisions_are_retried(spark):
+def test_references_skip_those_in_use(spark):
     from transferlens.functions.ids import assign_reference_numbers
 
     new = spark.createDataFrame([(i,) for i in range(1, 6)], "seq long")
     first = {r.seq: r.reference_number for r in assign_reference_numbers(new, "seq", spark.createDataFrame([], "reference_number string")).collect()}
-    taken = spark.createDataFrame([(first[2],), (first[4],)], "reference_number string")
+    taken = spark.createDataFrame([(first[2],), (first[4],), ("odd text",), (None,)], "reference_number string")
     again = {r.seq: r.reference_number for r in assign_reference_numbers(new, "seq", taken).collect()}
-    assert again[1] == first[1] and again[2] != first[2] and again[4] != first[4]
     assert len(set(again.values())) == 5 and not ({first[2], first[4]} & set(again.values()))
+    large = spark.createDataFrame([(10**12,), (3,)], "seq long")
+    assert assign_reference_numbers(large, "seq", taken).select("reference_number").distinct().count() == 2
+
+
+def test_intakes_share_a_folder(spark, sf001):
+    out = tempfile.mkdtemp(prefix="tl-shared-")
+    single = J.transfer_intake_job(spark, sf001, out_dir=out).filter("error IS NULL").count()
+    bulk = J.bulk_transfer_intake_job(spark, sf001, out_dir=out).filter("error IS NULL AND row > 0").count()
+    J.bulk_transfer_intake_job(spark, sf001, out_dir=out)
+    new = spark.read.parquet(os.path.join(out, "transfers"))
+    assert new.count() == single + bulk == new.select("id").distinct().count() == new.select("reference_number").distinct().count()
+
+
+def test_odd_files_of_payouts(spark):
+    # Made-up uploads: a header alone from a sender who may not send, and an unclosed quote before much text.
+    users = spark.createDataFrame([(1, "REJECTED", "USD"), (2, "APPROVED", "USD")], "id long, kyc_status string, base_currency string")
+    recipients = spark.createDataFrame([(5, 2, "USD")], "id long, sender_id long, currency string")
+    rates = spark.createDataFrame([], "source_currency string, target_currency string, rate double, fee_percentage double")
+    content = [b"recipient_id,source_amount\n", b'recipient_id,source_amount\n5,"' + b"x" * 200_000]
+    uploads = spark.createDataFrame([(k + 1, k + 1, "a.csv", c) for k, c in enumerate(content)], "upload_id long, sender_id long, file_name string, content binary")
+    got = {(r.upload_id, r.row, r.error) for r in IN.bulk_transfer_intake(uploads, users, recipients, rates).collect()}
+    assert got == {(1, 0, "KYC_NOT_APPROVED"), (2, 1, "PARSE_ERROR")}
 
 
 def test_intake_rerun_adds_nothing_and_queues_each_transfer(spark, sf001):

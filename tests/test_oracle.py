@@ -31,7 +31,6 @@ CASES = {
     "recipient_history": (J.recipient_history_job, ["recipient_id", "rank"], None),
     "user_profiles": (J.user_profiles_job, ["id"], None),
     "pending_kyc": (J.pending_kyc_job, ["id"], None),
-    "visible_transactions": (J.visible_transactions_job, ["viewer_id", "txn_id"], None),
     "sender_statement": (J.sender_statement_job, ["txn_id"], None),
     "review_worklist": (J.review_worklist_job, ["txn_id"], None),
     "unqueued_transfers": (J.unqueued_transfers_job, ["txn_id"], None),

@@ -23,8 +23,8 @@ def fmt1(x: Column) -> Column:
 
 
 def cents(x: Column) -> Column:
-    """Whole cents: ``x * 100`` rounded half away from zero, as a long. NaN gives null."""
-    return F.when(~F.isnan(x), F.round(x * F.lit(100.0)).cast("long"))
+    """Whole cents: ``x * 100`` rounded half away from zero, as a long. NaN, infinities and amounts beyond a long give null."""
+    return F.round(x * F.lit(100.0)).try_cast("long")
 
 
 def positive_amount(x: Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -380,7 +380,6 @@ def account_replay(users: DataFrame, cmds: DataFrame, period_days: int = 28) ->
     return snapshot, rejects
 
 
-FUND_STATE = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("balance_cents", T.LongType())])
 FUND_OUT = T.StructType([
     T.StructField("txn_id", T.LongType()), T.StructField("sender_id", T.LongType()),
     T.StructField("outcome", T.StringType()), T.StructField("balance_after", T.DoubleType()),
@@ -393,7 +392,9 @@ def funding_step(state: dict | None, events: list[dict]) -> tuple[dict | None, l
         return state, []
     user = int(events[0]["user_id"])
     bal = int(state["balance_cents"]) if state is not None and state["balance_cents"] is not None else 0
-    funded: set[int] = set()
+    # Funded transfers that are asked for again in a later period, as text: ids joined by commas.
+    later = {int(x) for x in ((state or {}).get("funded") or "").split(",") if x}
+    funded = set(later)
     out = []
     for r in events:
         if r["kind"] == 0:
@@ -407,8 +408,10 @@ def funding_step(state: dict | None, events: list[dict]) -> tuple[dict | None, l
         else:
             bal -= int(r["cents"])
             funded.add(eid)
+            if r["again"]:
+                later.add(eid)
             out.append((eid, user, "FUNDED", bal / 100.0))
-    return {"user_id": user, "balance_cents": bal}, out
+    return {"user_id": user, "balance_cents": bal, "funded": ",".join(map(str, sorted(later)))}, out
 
 
 def wallet_funding(users: DataFrame, requests: DataFrame, cmds: DataFrame, period_days: int = 28) -> tuple[DataFrame, DataFrame]:
@@ -419,13 +422,16 @@ def wallet_funding(users: DataFrame, requests: DataFrame, cmds: DataFrame, perio
     """
     state = users.select(F.col("id").alias("user_id"), cents(F.col("wallet_balance")).alias("balance_cents"))
     state = state.withColumn("balance_cents", F.coalesce("balance_cents", F.lit(0)).cast("long"))
+    state = state.withColumn("funded", F.lit("").cast("string"))
     deps = commands(cmds, "DEPOSIT").filter(positive_amount(F.col("amount")) & F.col("user_id").isNotNull()).select(
         "user_id", micros(F.col("at")).alias("at_us"), F.lit(0).alias("kind"), F.col("command_id").alias("eid"),
-        cents(F.col("amount")).alias("cents"),
+        cents(F.col("amount")).alias("cents"), F.lit(False).alias("again"),
     )
-    reqs = requests.select(
+    # Whether the same transfer is asked for again later on.
+    same = Window.partitionBy("txn_id").orderBy("at")
+    reqs = requests.withColumn("again", F.lead("at").over(same).isNotNull()).select(
         F.col("sender_id").alias("user_id"), micros(F.col("at")).alias("at_us"), F.lit(1).alias("kind"),
-        F.col("txn_id").alias("eid"), F.col("cost_cents").alias("cents"),
+        F.col("txn_id").alias("eid"), F.col("cost_cents").alias("cents"), "again",
     )
     ev = deps.unionByName(reqs)
     period = F.floor(F.col("at_us") / F.lit(period_days * MICROS_PER_DAY)).cast("long")

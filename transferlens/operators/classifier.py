@@ -25,6 +25,7 @@ FEATURES = (
     "prior_count", "f_spike_ratio", "f_first_time", "f_fresh_payee", "probe_count", "senders_7d", "names_by_t",
     "f_log_signup_minutes", "f_even_spacing", "f_cross_currency",
 )
+from transferlens.session import staged
 
 
 def outcome_labels(updates: DataFrame) -> DataFrame:
@@ -72,10 +73,8 @@ def learned_fraud_classifier(
 ) -> tuple[DataFrame, PipelineModel, float]:
     """Fit on labelled transfers before ``split_at``; return (scores, model, evaluation AUC)."""
     feats = feature_table(transfers, recipients, users)
-    # Training passes over the features many times; a partition per core
-    # keeps per-iteration task overhead in check without capping the rows.
-    parts = max(transfers.sparkSession.sparkContext.defaultParallelism, feats.rdd.getNumPartitions() // 8)
-    feats = feats.repartition(parts).cache()
+    # Training passes over the features many times, so they are worked out once.
+    feats = staged(feats, "classifier-features").cache()
     labelled = feats.join(outcome_labels(updates), "txn_id", "inner")
     cut = F.lit(split_at).cast("timestamp_ntz")
     train = labelled.filter(F.col("created_at") < cut)

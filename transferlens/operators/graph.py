@@ -1,10 +1,8 @@
-"""Graph jobs over transfers: mule rings through shared accounts and money-flow reach.
+"""Mule rings: groups of senders tied by accounts they both paid.
 
-Both are iterative DataFrame jobs driven by a small loop on the driver that
-only reads one number per round (how many rows changed). Every round is a
-join plus a grouped ``min`` that Spark combines map-side, and the working
-set is checkpointed each round so lineage stays short and an executor loss
-replays one round, not the whole history.
+Components are found in a few rounds of joins and grouped minima; the loop on
+the driver reads one count and one checksum per round. Each round's edges are
+written, so an executor loss replays one round.
 """
 
 from __future__ import annotations
@@ -13,13 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.functions.text import account_number_key
-from transferlens.operators.signals import hops
-from transferlens.session import checkpoint_root, staged
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+from transferlens.session import staged
 
 
 def sender_account_edges(transfers: DataFrame, recipients: DataFrame) -> DataFrame:
@@ -76,41 +68,3 @@ def fraud_ring_components(transfers: DataFrame, recipients: DataFrame) -> DataFr
     return labels.join(sizes, "label").join(accts, "label").select(
         "sender_id", F.col("label").alias("ring_id"), "ring_size", "ring_accounts"
     )
-
-
-def money_flow_reach(transfers: DataFrame, recipients: DataFrame, users: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Per sending user: users reachable through chains of hops, whether the user is on a cycle, and depth.
-
-    A breadth-first search runs from every source at once: each round joins
-    the newest frontier with the hop edges and keeps only (source, target)
-    pairs not seen before, so each pair is produced at its shortest depth.
-    """
-    edges = _cut(hops(transfers, recipients, users).select("src", "dst").distinct())
-    seen = _cut(edges.select("src", "dst", F.lit(1).alias("depth")))
-    frontier = seen
-    depth = 1
-    while True:
-        depth += 1
-        if depth > max_rounds:
-            raise RuntimeError("reach search did not finish")
-        step = (
-            frontier.filter(F.col("src") != F.col("dst"))
-            .select("src", F.col("dst").alias("mid"))
-            .join(edges.select(F.col("src").alias("mid"), "dst"), "mid")
-            .select("src", "dst")
-            .distinct()
-            .join(seen.select("src", "dst"), ["src", "dst"], "left_anti")
-            .withColumn("depth", F.lit(depth))
-        )
-        frontier = _cut(step)
-        if frontier.limit(1).count() == 0:
-            break
-        seen = _cut(seen.unionByName(frontier))
-    others = seen.filter(F.col("src") != F.col("dst"))
-    agg = others.groupBy("src").agg(F.count(F.lit(1)).alias("reach_count"), F.max("depth").alias("max_depth"))
-    cyc = seen.filter(F.col("src") == F.col("dst")).select("src", F.lit(True).alias("_cyc"))
-    senders = edges.select("src").distinct()
-    return senders.join(agg, "src", "left").join(cyc, "src", "left").select(
-        F.col("src").alias("user_id"), F.coalesce("reach_count", F.lit(0)).cast("long").alias("reach_count"),
-        F.coalesce("_cyc", F.lit(False)).alias("on_cycle"), F.col("max_depth").cast("int").alias("max_depth"),
-    )

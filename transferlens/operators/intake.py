@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transferlens.functions.ids import RETRY_STRIDE, assign_reference_numbers, max_id
+from transferlens.functions.ids import assign_reference_numbers, max_id
 from transferlens.functions.money import positive_amount, round2
 from transferlens.operators.pricing import validated_requests, with_pricing
 from transferlens.sources.bulk_csv import bulk_csv_read
@@ -28,9 +28,6 @@ TRANSFER_COLUMNS = (
 
 def assign_references(requests: DataFrame, transfers: DataFrame, key: str = "request_id") -> DataFrame:
     """A REMIT- reference per request, distinct and unused by existing transfers."""
-    top = max_id(requests, key)
-    if top >= RETRY_STRIDE:
-        raise ValueError(f"{key} values must stay below {RETRY_STRIDE} to map one-to-one onto references")
     return assign_reference_numbers(requests.select(key), key, transfers).select(key, "reference_number")
 
 
@@ -110,23 +107,17 @@ def validate_bulk_rows(raw: DataFrame, users: DataFrame, recipients: DataFrame,
 def bulk_transfer_intake(uploads: DataFrame, users: DataFrame, recipients: DataFrame, rates: DataFrame) -> DataFrame:
     """Payout files to priced rows: file errors give one row 0; bad rows are rejected one by one."""
     raw = bulk_csv_read(uploads)
-    kyc = users.select(F.col("id").alias("sender_id"), F.col("kyc_status").alias("_kyc"))
-    files = raw.filter(F.col("row") == 0).join(kyc, "sender_id", "left").select(
+    approved = users.filter(F.col("kyc_status") == "APPROVED").select(F.col("id").alias("sender_id"))
+    # Files of senders who may not send are refused whole, whatever they hold.
+    refused = uploads.join(approved, "sender_id", "left_anti").select("upload_id", F.lit("KYC_NOT_APPROVED").alias("error"))
+    unreadable = raw.filter(F.col("row") == 0).join(approved, "sender_id", "left_semi").select("upload_id", "error")
+    files = refused.unionByName(unreadable).select(
         "upload_id", F.lit(0).cast("long").alias("row"), F.lit(None).cast("long").alias("recipient_id"),
-        F.lit(None).cast("double").alias("source_amount"),
-        F.when(~F.coalesce(F.col("_kyc") == "APPROVED", F.lit(False)), F.lit("KYC_NOT_APPROVED")).otherwise(F.col("error")).alias("error"),
+        F.lit(None).cast("double").alias("source_amount"), "error",
         F.lit(None).cast("double").alias("exchange_rate"), F.lit(None).cast("double").alias("fee"),
         F.lit(None).cast("double").alias("target_amount"), F.lit(None).cast("string").alias("status"),
     )
-    # A readable file of an unapproved sender is rejected whole, as one row 0.
     readable = raw.filter(F.col("row") > 0)
-    unapproved = readable.join(kyc, "sender_id", "left").filter(~F.coalesce(F.col("_kyc") == "APPROVED", F.lit(False)))
-    whole = unapproved.select("upload_id").distinct().select(
-        "upload_id", F.lit(0).cast("long").alias("row"), F.lit(None).cast("long").alias("recipient_id"),
-        F.lit(None).cast("double").alias("source_amount"), F.lit("KYC_NOT_APPROVED").alias("error"),
-        F.lit(None).cast("double").alias("exchange_rate"), F.lit(None).cast("double").alias("fee"),
-        F.lit(None).cast("double").alias("target_amount"), F.lit(None).cast("string").alias("status"),
-    )
     checked = validate_bulk_rows(readable, users, recipients, rates).filter(
         F.col("error").isNull() | (F.col("error") != "KYC_NOT_APPROVED")
     )
@@ -138,7 +129,7 @@ def bulk_transfer_intake(uploads: DataFrame, users: DataFrame, recipients: DataF
         F.when(ok, round2(F.col("source_amount") * F.col("_rate_p"))).alias("target_amount"),
         F.when(ok, F.lit("PENDING")).alias("status"),
     )
-    return files.unionByName(whole).unionByName(rows)
+    return files.unionByName(rows)
 
 
 def bulk_summary(intake: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -165,7 +156,7 @@ def bulk_summary(intake: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def bulk_new_transfers(intake: DataFrame, uploads: DataFrame, users: DataFrame, recipients: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Accepted payout rows as new transfers with unique ids and references.
+    """Accepted payout rows with the ids (``txn_id``) and references of their new transfers.
 
     Ids follow the existing maximum: each upload gets an offset from the
     running total of accepted rows of earlier uploads (computed over the small
@@ -187,4 +178,4 @@ def bulk_new_transfers(intake: DataFrame, uploads: DataFrame, users: DataFrame,
     rows = rows.withColumn("_seq", F.col("_off") + F.col("row")).withColumn("txn_id", F.lit(base) + F.col("_seq"))
     rows = rows.withColumn("source_currency", F.upper(F.coalesce("_base", F.lit("USD")))).withColumn("target_currency", F.upper("_cur"))
     refs = assign_reference_numbers(rows.select("_seq"), "_seq", transfers)
-    return new_transfer_rows(rows.join(refs, "_seq"), "uploaded_at")
+    return rows.join(refs, "_seq")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transferlens.functions.lists import normalize_list
+from transferlens.session import staged
 
 # Status moves offered on the admin review screen, per current status.
 NEXT_STATUSES = {
@@ -21,28 +22,23 @@ NEXT_STATUSES = {
 }
 RISK_STATUSES = ("FAILED", "SUSPICIOUS")
 
-# Admin accounts are few by nature; the admin list is broadcast only below this size.
-MAX_BROADCAST_ADMINS = 100_000
-
 
 def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based position in ``order`` without pulling all rows into one partition.
 
-    Rows are range-partitioned and sorted by ``order``; each partition's size
-    is counted (one small row per partition) and turned into offsets, and a
-    row's rank is its partition offset plus its index inside the partition.
+    The sorted rows are written once with their partition and index, so that
+    the partitions' sizes and the rows themselves come from the same split. A
+    row's rank is the size of the partitions before its own plus its index.
+    Rows that tie in ``order`` are ranked in any order.
     """
-    sorted_df = df.orderBy(*order)
-    with_idx = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
-    counts = with_idx.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    out = with_idx.join(F.broadcast(offsets.select("_pid", "_off", "_first")), "_pid")
-    out = out.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("long"))
-    return out.drop("_pid", "_mid", "_off", "_first").orderBy(F.col(name))
+    rows = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    rows = staged(rows, "ranked")
+    # One row per partition.
+    sizes = rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    out = rows.join(offsets, "_pid").withColumn(name, (F.col("_mid") + F.col("_shift")).cast("long"))
+    return out.drop("_pid", "_mid", "_shift").orderBy(name)
 
 
 def user_lookup(users: DataFrame, ids: DataFrame, emails: DataFrame) -> DataFrame:
@@ -77,24 +73,6 @@ def user_profiles(users: DataFrame) -> DataFrame:
     )
 
 
-def visible_transactions(users: DataFrame, transfers: DataFrame) -> DataFrame:
-    """(viewer, transfer) pairs: own transfers for users, every transfer for admins.
-
-    Own transfers are an equi-join on the sender. Admins see everything, which
-    is by definition (admins x transfers) rows; that product is formed only
-    for the admin rows, which are few by nature of the role.
-    """
-    own = users.filter(F.col("role") != "admin").select(F.col("id").alias("viewer_id")).join(
-        transfers.select(F.col("sender_id").alias("viewer_id"), F.col("id").alias("txn_id")), "viewer_id"
-    )
-    admins = users.filter(F.col("role") == "admin").select(F.col("id").alias("viewer_id"))
-    n_admins = admins.count()
-    if n_admins > MAX_BROADCAST_ADMINS:
-        raise ValueError(f"{n_admins} admins exceed the broadcast bound {MAX_BROADCAST_ADMINS}")
-    everything = transfers.select(F.col("id").alias("txn_id")).crossJoin(F.broadcast(admins))
-    return own.unionByName(everything.select("viewer_id", "txn_id"))
-
-
 def pending_kyc(users: DataFrame) -> DataFrame:
     """Users whose identity check awaits approval."""
     return users.filter(F.col("kyc_status") == "PENDING_APPROVAL").select(
@@ -248,3 +226,8 @@ def pending_backlog(queue: DataFrame) -> DataFrame:
         )
         .orderBy("created_at", "queue_id")
     )
+
+
+def payees_of(recipients: DataFrame, senders: DataFrame) -> DataFrame:
+    """The saved payees of ``senders`` (``sender_id``, repeats allowed), ranked by id within each sender."""
+    return list_recipients(recipients.join(senders.select("sender_id"), "sender_id", "left_semi"))

@@ -13,9 +13,23 @@ from transferlens.operators.windows import running_latest
 FREEZE_HOURS = 72
 
 
+JSON_ESCAPES = {'"': '\\"', "\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\b": "\\b", "\f": "\\f"}
+
+
+def json_character(c: Column) -> Column:
+    """One character as it stands in JSON text of ASCII only."""
+    short = F.coalesce(*(F.when(c == k, F.lit(v)) for k, v in JSON_ESCAPES.items()))
+    units = F.regexp_replace(F.lower(F.hex(F.encode(c, "UTF-16BE"))), "(.{4})", r"\\u$1")
+    return F.coalesce(short, F.when(c.rlike("^[ -~]$"), c), units)
+
+
 def json_list_text(arr: Column) -> Column:
-    """A string list as JSON array text with ', ' between items: '["A", "B"]'."""
-    item = lambda x: F.regexp_extract(F.to_json(F.array(x)), r"^\[(.*)\]$", 1)
+    """A string list as JSON array text with ', ' between items: '["A", "B"]'.
+
+    Everything outside printable ASCII is written as an escape: the short ones
+    where JSON has them, else \\u and four digits for each UTF-16 unit.
+    """
+    item = lambda x: F.concat(F.lit('"'), F.when(x.rlike(r"^[ !#-\[\]-~]*$"), x).otherwise(F.array_join(F.transform(F.split(x, ""), json_character), "")), F.lit('"'))
     return F.when(arr.isNotNull(), F.concat(F.lit("["), F.array_join(F.transform(arr, item), ", "), F.lit("]")))
 
 
@@ -35,7 +49,7 @@ def archive_rows(verdicts: DataFrame, transfers: DataFrame) -> DataFrame:
     j = verdicts.join(t, "txn_id", "inner")
     return j.select(
         "txn_id", "reference_number", "sender_id", "recipient_id", "source_currency", "target_currency",
-        "source_amount", "target_amount", "exchange_rate", "fee", "status", "created_at", "is_fraud", "fraud_type",
+        "source_amount", "target_amount", "exchange_rate", "fee", "status", "created_at", "updated_at", "is_fraud", "fraud_type",
         "explanation", "anomaly_score", json_list_text(F.col("velocity_flags")).alias("velocity_flags"),
         json_list_text(F.col("evidence")).alias("evidence"),
         decision_col(F.col("is_fraud"), F.col("anomaly_score")).alias("decision"), "analyzed_at",

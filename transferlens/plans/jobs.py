@@ -25,7 +25,7 @@ from transferlens.operators import rules as RU
 from transferlens.operators import scoring as SC
 from transferlens.operators import signals as S
 from transferlens.plans import screening as SCR
-from transferlens.session import work_dir
+from transferlens.session import staged, work_dir
 from transferlens.sources import sinks
 from transferlens.sources.bulk_csv import bulk_csv_read
 from transferlens.sources.tables import Tables, table_scan
@@ -69,6 +69,12 @@ def list_users_job(spark, data_dir):
     return L.list_users(_t(spark, data_dir).users)
 
 
+def payees_of_senders_job(spark, data_dir):
+    """Payees of everyone who uploads payout files, who need the payee ids for them."""
+    t = _t(spark, data_dir)
+    return L.payees_of(t.recipients, t.bulk_uploads)
+
+
 def list_rates_job(spark, data_dir):
     return L.list_rates(_t(spark, data_dir).exchange_rates)
 
@@ -95,11 +101,6 @@ def recipient_history_job(spark, data_dir, n: int = 20):
     return L.recipient_history(t.transfers, t.users, n)
 
 
-def visible_transactions_job(spark, data_dir):
-    t = _t(spark, data_dir)
-    return L.visible_transactions(t.users, t.transfers)
-
-
 def sender_statement_job(spark, data_dir):
     t = _t(spark, data_dir)
     return L.sender_statement(t.transfers, t.recipients)
@@ -167,10 +168,18 @@ def assign_references_job(spark, data_dir):
     return IN.assign_references(t.transfer_requests, t.transfers)
 
 
+def _known_transfers(spark, t, out: str):
+    """Ids and references in use: those of the stored transfers and those that earlier intakes wrote to ``out``."""
+    known, written = t.transfers.select("id", "reference_number"), sinks.out_path(out, "transfers")
+    return known.unionByName(spark.read.parquet(written).select("id", "reference_number")) if sinks._exists(spark, written) else known
+
+
 def transfer_intake_job(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
-    res = IN.transfer_intake(t.transfer_requests, t.users, t.recipients, t.exchange_rates, t.transfers).cache()
     out = _out(spark, out_dir, "transfer_intake")
+    known = _known_transfers(spark, t, out)
+    # Written, as the ids would follow the rows appended below if they were worked out again.
+    res = staged(IN.transfer_intake(t.transfer_requests, t.users, t.recipients, t.exchange_rates, known), "intake")
     ok = res.filter(F.col("error").isNull())
     ledger = sinks.out_path(out, "intake_ledger")
     new_rows = ok
@@ -201,9 +210,13 @@ def bulk_transfer_intake_job(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
     res = IN.bulk_transfer_intake(t.bulk_uploads, t.users, t.recipients, t.exchange_rates).cache()
     out = _out(spark, out_dir, "bulk_transfer_intake")
-    new = IN.bulk_new_transfers(res, t.bulk_uploads, t.users, t.recipients, t.transfers)
-    sinks.append_new(new, sinks.out_path(out, "transfers"), ["id"])
-    sinks.append_new(IN.queue_enqueue(new, t.transfer_queue), sinks.out_path(out, "transfer_queue"), ["txn_id"])
+    ledger = sinks.out_path(out, "bulk_ledger")
+    fresh = res if not sinks._exists(spark, ledger) else res.join(spark.read.parquet(ledger), ["upload_id", "row"], "left_anti")
+    new = staged(IN.bulk_new_transfers(fresh, t.bulk_uploads, t.users, t.recipients, _known_transfers(spark, t, out)), "bulk-transfers")
+    rows = IN.new_transfer_rows(new, "uploaded_at")
+    sinks.append_new(rows, sinks.out_path(out, "transfers"), ["id"])
+    sinks.append_new(IN.queue_enqueue(rows, t.transfer_queue), sinks.out_path(out, "transfer_queue"), ["txn_id"])
+    sinks.append_new(new.select("upload_id", "row"), ledger, ["upload_id", "row"])
     sinks.write_table(IN.bulk_summary(res, t.bulk_uploads), sinks.out_path(out, "bulk_summary"))
     return _finish(res, out)
 
@@ -513,6 +526,9 @@ def investigate_job(spark, data_dir, sql: str = Q.DEFAULT_INVESTIGATION, limit:
     t = _t(spark, data_dir)
     views = {n: getattr(t, n) for n in ("users", "recipients", "transfers", "transfer_queue", "analysis_log", "exchange_rates", "account_commands")}
     views["case_view"] = case_view_job(spark, data_dir, as_of)
+    views["remediation_actions"] = R.remediation_log(t.analysis_log)
+    views["wallet_freeze_log"] = R.freeze_log(t.analysis_log, t.account_commands, as_of)
+    views["kyc_reverification_queue"] = R.reverification_queue(t.analysis_log, t.account_commands, as_of)
     return Q.investigate(spark, views, sql, limit)
 
 
@@ -551,11 +567,6 @@ def fraud_ring_components_job(spark, data_dir):
     return G.fraud_ring_components(t.transfers, t.recipients)
 
 
-def money_flow_reach_job(spark, data_dir):
-    t = _t(spark, data_dir)
-    return G.money_flow_reach(t.transfers, t.recipients, t.users)
-
-
 def enrich_profiles_job(spark, data_dir):
     t = _t(spark, data_dir)
     return E.enrich_profiles(t.transfers, t.users, t.recipients)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,6 +38,7 @@ def parse_upload(file_name: str | None, content: bytes | None) -> tuple[str | No
         text = bytes(content or b"").decode("utf-8")
     except UnicodeDecodeError:
         return "NOT_UTF8", []
+    csv.field_size_limit(sys.maxsize)  # one unclosed quote can make the rest of a file one field
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
     if not header or any(h not in header for h in REQUIRED_HEADERS):

@@ -108,13 +108,10 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one service table with its declared schema and lower-case names.
 
-    The file is read with its own footer schema and then conformed, which
-    keeps Parquet pruning and pushdown while tolerating upper-case writers,
-    missing columns (read as null) and extra columns (dropped).
+    Each file is matched with the declared schema by name, in any case, so a
+    folder may mix layouts: missing columns read as null, extra ones are dropped.
     """
-    schema = SCHEMAS[name]
-    raw = spark.read.parquet(table_path(data_dir, name))
-    return conform(raw, schema)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def table_scan(spark: SparkSession, data_dir: str, name: str = "transfers") -> DataFrame:
