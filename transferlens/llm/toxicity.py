@@ -130,11 +130,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, max_ter
 def toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
     """``doc`` (all columns of ``docs`` as a struct) and ``score``, from 0 to 1, for each row. A null text is empty."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only texts go to Python and only scores come back; the other columns stay where they are.
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         terms = Terms(machine.chosen)
-        for batch in batches:
-            scores = [machine.score(terms.of(t.as_py())) for t in batch["doc"].field("text")]
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(scores, pa.float64())], ["doc", "score"])
+        for texts in batches:
+            yield pa.array([machine.score(terms.of(t.as_py())) for t in texts], pa.float64())
 
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.mapInArrow(run, rows.withColumn("score", F.lit(0.0)).schema)
+    return docs.select(F.struct("*").alias("doc"), score("text").alias("score"))
