@@ -33,22 +33,8 @@ DEFAULT_RATES = (
     ("USD", "MXN", 18.25, 0.014),
 )
 
-# Fraud types, in the priority order used when several detectors fire.
-FRAUD_TYPES = (
-    "Account Take Over",
-    "Rapid Onboarding and Transfer",
-    "Circular or Cross-Channel Transfer",
-    "Probe Transaction",
-    "Smurfing",
-    "Impersonation",
-    "Time-Based Evasion",
-)
 NO_FRAUD_TYPE = "None"
 
-# Velocity flags, in reporting order, and the placeholder for none.
-VELOCITY_FLAGS = (
-    "HIGH_FREQUENCY_24H", "AMOUNT_SPIKE", "NEW_RECIPIENT_BURST", "UNUSUAL_HOURS", "MULTIPLE_ACCOUNTS",
-)
 NO_FLAG = "NONE"
 
 

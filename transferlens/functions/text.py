@@ -18,8 +18,3 @@ def norm_name(x: Column) -> Column:
 def account_number_key(x: Column) -> Column:
     """Account number with every white-space character removed."""
     return F.regexp_replace(x, WHITE_SPACE, "")
-
-
-def upper_code(x: Column) -> Column:
-    """Currency or status code compared upper-cased, not trimmed."""
-    return F.upper(x)

@@ -67,34 +67,35 @@ def with_first_time(df: DataFrame) -> DataFrame:
     return out.withColumn("first_time", F.col("_first.txn_id") == F.col("txn_id")).drop("_first")
 
 
+def day_values(th: Thresholds) -> dict[str, Column]:
+    """What each transfer adds to its sender's 24-hour measures."""
+    limit_c = int(round(th.smurf_limit * 100))
+    near_c = int(round(th.smurf_limit * 0.9 * 100))
+    under = F.coalesce(F.col("cents") < limit_c, F.lit(False))
+    return {
+        "count_24h": F.lit(1), "new_in_24h": F.col("first_time"), "under_count": under,
+        "under_cents": F.when(under, F.col("cents")).otherwise(0), "near_limit_count": under & (F.col("cents") >= near_c),
+    }
+
+
 def sender_day_features(df: DataFrame, th: Thresholds = DEFAULTS, only: tuple[str, ...] | None = None) -> DataFrame:
     """Sender 24-hour frame: count_24h, accounts_24h, new_in_24h and the sub-limit sums.
 
     ``only`` limits the measures (and the columns context copies carry) to
     those a caller needs.
     """
-    limit_c = int(round(th.smurf_limit * 100))
-    near_c = int(round(th.smurf_limit * 0.9 * 100))
-    under = F.col("cents") < limit_c
-    near = (F.col("cents") >= near_c) & under
-    aggs = {
-        "count_24h": lambda w: F.count(F.lit(1)).over(w),
-        "new_in_24h": lambda w: F.sum(F.col("first_time").cast("long")).over(w),
-        "under_count": lambda w: F.sum(F.when(under, 1).otherwise(0)).over(w).cast("long"),
-        "under_cents": lambda w: F.sum(F.when(under, F.col("cents")).otherwise(0)).over(w).cast("long"),
-        "near_limit_count": lambda w: F.sum(F.when(near, 1).otherwise(0)).over(w).cast("long"),
-    }
+    values = day_values(th)
     reads = {"count_24h": [], "new_in_24h": ["first_time"],
              "under_count": ["cents"], "under_cents": ["cents"], "near_limit_count": ["cents"]}
     want_accounts = only is None or "accounts_24h" in only
     if only is not None:
-        aggs = {k: v for k, v in aggs.items() if k in only}
+        values = {k: v for k, v in values.items() if k in only}
     if want_accounts:
         df = accounts_24h(df)
-    if not aggs:
+    if not values:
         return df
-    ctx = sorted({c for k in aggs for c in reads[k]})
-    return range_lookback(df, ["sender_id"], "ts", DAY, aggs, context_cols=ctx)
+    ctx = sorted({c for k in values for c in reads[k]})
+    return range_lookback(df, ["sender_id"], "ts", DAY, values, context_cols=ctx)
 
 
 def accounts_table(base: DataFrame) -> DataFrame:
@@ -143,19 +144,8 @@ def sender_frames(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
     """The sender's 24-hour measures and previous-19-rows measures in one shuffle."""
     from transferlens.operators.windows import day_and_rows_lookback
 
-    limit_c = int(round(th.smurf_limit * 100))
-    near_c = int(round(th.smurf_limit * 0.9 * 100))
-    under = F.col("cents") < limit_c
-    near = (F.col("cents") >= near_c) & under
-    range_aggs = {
-        "count_24h": lambda w: F.count(F.lit(1)).over(w),
-        "new_in_24h": lambda w: F.sum(F.col("first_time").cast("long")).over(w),
-        "under_count": lambda w: F.sum(F.when(under, 1).otherwise(0)).over(w).cast("long"),
-        "under_cents": lambda w: F.sum(F.when(under, F.col("cents")).otherwise(0)).over(w).cast("long"),
-        "near_limit_count": lambda w: F.sum(F.when(near, 1).otherwise(0)).over(w).cast("long"),
-    }
     out = day_and_rows_lookback(
-        df, "sender_id", "ts", "txn_id", DAY, th.prior_rows, range_aggs, _prior_aggs(th),
+        df, "sender_id", "ts", "txn_id", DAY, th.prior_rows, day_values(th), _prior_aggs(th),
         context_cols=["first_time", "cents"],
     )
     return _spacing(out, th)
@@ -172,9 +162,9 @@ def probe_features(df: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
     """probe_count: the sender's tiny payments to the same recipient in [t - window, t)."""
     lo, hi = int(round(th.probe_low * 100)), int(round(th.probe_high * 100))
     is_probe = F.col("cents").between(lo, hi)
-    aggs = {"probe_count": lambda w: F.coalesce(F.sum(F.when(is_probe, 1).otherwise(0)).over(w), F.lit(0)).cast("long")}
+    values = {"probe_count": is_probe}
     return range_lookback(
-        df, ["sender_id", "recipient_id"], "ts", th.probe_window_hours * MICROS_PER_HOUR, aggs,
+        df, ["sender_id", "recipient_id"], "ts", th.probe_window_hours * MICROS_PER_HOUR, values,
         include_current_time=False, context_cols=["cents"],
     )
 

@@ -40,23 +40,34 @@ def _context_copy(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     return df.select(*cols)
 
 
+def range_sums(values: dict[str, Column], keys: Sequence[str], ts_col: str, width: int, upper: int = 0) -> list[Column]:
+    """Sums of ``values`` over each key's rows with ``ts`` in ``[ts - width, ts + upper]``.
+
+    Each is the difference of two running sums. Spark extends those row by
+    row, while it adds up a sliding frame anew for every row.
+    """
+    w = Window.partitionBy(*keys).orderBy(ts_col)
+    upto, before = (w.rangeBetween(Window.unboundedPreceding, end) for end in (upper, -width - 1))
+    total = lambda x, frame: F.coalesce(F.sum(x.cast("long")).over(frame), F.lit(0))
+    return [(total(x, upto) - total(x, before)).cast("long").alias(name) for name, x in values.items()]
+
+
 def range_lookback(
     df: DataFrame,
     keys: Sequence[str],
     ts_col: str,
     width: int,
-    aggs: dict[str, Callable[[WindowSpec], Column]],
+    values: dict[str, Column],
     *,
     include_current_time: bool = True,
     bucket: int | None = None,
     context_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate, for each row, the rows of its key with ``ts`` in ``[ts - width, ts]``.
+    """Add up, for each row, the rows of its key with ``ts`` in ``[ts - width, ts]``.
 
     ``ts_col`` is an integral time (micros). ``include_current_time=False``
-    makes the frame ``[ts - width, ts)``. ``aggs`` maps output names to
-    functions of the window spec. ``context_cols`` lists the columns the
-    aggregates read; other columns are nulled in context copies.
+    makes the frame ``[ts - width, ts)``. ``values`` maps output names
+    to whole numbers per row. ``context_cols`` lists the columns they read; other columns are nulled in context copies.
     """
     size = bucket or width
     copies = -(-width // size)  # buckets a frame can reach back over
@@ -71,8 +82,7 @@ def range_lookback(
     for p in parts[1:]:
         unioned = unioned.unionByName(p)
     upper = 0 if include_current_time else -1
-    w = Window.partitionBy(*keys, BUCKET).orderBy(ts_col).rangeBetween(-width, upper)
-    out = unioned.select("*", *[fn(w).alias(name) for name, fn in aggs.items()])
+    out = unioned.select("*", *range_sums(values, [*keys, BUCKET], ts_col, width, upper))
     return out.filter(F.col(ANCHOR)).drop(ANCHOR, BUCKET)
 
 
@@ -181,7 +191,7 @@ def day_and_rows_lookback(
     id_col: str,
     width: int,
     n: int,
-    range_aggs: dict[str, Callable[[WindowSpec], Column]],
+    range_values: dict[str, Column],
     row_aggs: dict[str, Callable[[WindowSpec], Column]],
     *,
     context_cols: Sequence[str] = (),
@@ -192,7 +202,7 @@ def day_and_rows_lookback(
     the previous bucket, and the newest ``n`` rows from before that bucket
     (carried over the one-row-per-bucket table). That set contains both
     every row of the time frame and the ``n`` rows before any anchor, so the
-    range aggregates (ordered by ``ts``) and the row aggregates (ordered by
+    range sums (ordered by ``ts``) and the row aggregates (ordered by
     ``ts, id``) share the exchange and only differ in their sort.
     """
     b = F.floor(F.col(ts_col) / F.lit(width)).cast("long")
@@ -223,10 +233,9 @@ def day_and_rows_lookback(
     missing = [f for f in anchors.schema.fields if f.name not in older.columns]
     older = older.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]).select(*anchors.columns)
     unioned = anchors.unionByName(prev_copy).unionByName(older)
-    w_range = Window.partitionBy(key, BUCKET).orderBy(ts_col).rangeBetween(-width, 0)
     w_rows = Window.partitionBy(key, BUCKET).orderBy(ts_col, id_col)
     out = unioned.select(
-        "*", *[fn(w_range).alias(k) for k, fn in range_aggs.items()], *[fn(w_rows).alias(k) for k, fn in row_aggs.items()]
+        "*", *range_sums(range_values, [key, BUCKET], ts_col, width), *[fn(w_rows).alias(k) for k, fn in row_aggs.items()]
     )
     return out.filter(F.col(ANCHOR)).drop(ANCHOR, BUCKET)
 
