@@ -30,7 +30,11 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Equal rows stay once. Different texts under the id that stays are parts of
+    that document and stay too; rows without an id stay if no group has their text.
+    """
     groups = simhash.near_duplicates(docs)
     # Rows without an id can't stand for a group that has one.
     stay = groups.filter("component_id IS NULL OR doc_id = component_id").select(F.col("doc_id").alias("i"), F.col("text_hash").alias("h")).distinct()
