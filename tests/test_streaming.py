@@ -2,6 +2,8 @@
 
 import os
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -41,31 +43,27 @@ def test_velocity_stream_equals_batch(spark, sf001, scratch):
 
 
 def test_velocity_stream_with_late_files_equals_batch(spark, sf001, scratch):
-    # Transfers cut into 3-day files whose order is swapped pairwise, so rows
-    # arrive up to six days late, within the stream's allowed lateness.
-    import pyarrow.compute as pc
-
+    # Transfers cut into 12-day files that arrive newest first, so that rows come up to seven weeks late.
     from transferlens.streaming.sources import stream_table
     from transferlens.streaming.velocity import start_velocity_stream, velocity_results
 
     data = os.path.join(scratch, "data")
     folder = os.path.join(data, "transfers.parquet")
     os.makedirs(folder)
-    tbl = pq.read_table(os.path.join(sf001, "transfers.parquet"))
-    days = pc.divide(pc.cast(pc.subtract(pc.cast(tbl["created_at"], "int64"), pc.min(pc.cast(tbl["created_at"], "int64"))), "int64"), 3 * 86_400_000_000)
-    chunks = sorted(set(days.to_pylist()))
-    order = []
-    for i in range(0, len(chunks), 2):
-        order.extend(reversed(chunks[i:i + 2]))
-    for pos, chunk in enumerate(order):
+    rows = pd.read_parquet(os.path.join(sf001, "transfers.parquet"))
+    part = (rows.created_at - rows.created_at.min()).dt.days // 12
+    for pos, chunk in enumerate(sorted(set(part), reverse=True)):
         path = os.path.join(folder, f"part-{pos:03d}.parquet")
-        pq.write_table(tbl.filter(pc.equal(days, chunk)), path)
+        pq.write_table(pa.Table.from_pandas(rows[part == chunk], preserve_index=False), path)
         os.utime(path, (1_000_000 + pos, 1_000_000 + pos))
-    out = os.path.join(scratch, "out")
     t = Tables(spark, sf001)
-    q = start_velocity_stream(spark, stream_table(spark, data, "transfers", max_files_per_trigger=1), t.recipients, out)
-    q.awaitTermination()
+    out = os.path.join(scratch, "out")
+    start = lambda: start_velocity_stream(spark, stream_table(spark, data, "transfers", max_files_per_trigger=1), t.recipients, out)
+    start().awaitTermination()
     _same(velocity_results(spark, out), _batch_flags(spark, sf001), ["txn_id", *FLAG_COLUMNS])
+    batches = sorted(os.listdir(os.path.join(out, "results")))
+    start().awaitTermination()  # nothing new to read
+    assert sorted(os.listdir(os.path.join(out, "results"))) == batches and len(batches) == part.nunique()
 
 
 def test_screening_stream_equals_batch_and_restart_adds_nothing(spark, sf001, scratch):

@@ -636,7 +636,7 @@ def stream_dedup_job(spark, data_dir, out_dir: str | None = None):
 
 
 def stream_velocity_job(spark, data_dir, out_dir: str | None = None):
-    """Velocity flags from a transfer stream with per-sender state."""
+    """Velocity flags from a transfer stream that keeps each sender's history as its state."""
     from transferlens.streaming.sources import stream_table
     from transferlens.streaming.velocity import start_velocity_stream, velocity_results
 

@@ -1,145 +1,66 @@
-"""Velocity flags on a transfer stream with per-sender state.
-
-``groupBy(sender_id).applyInPandasWithState`` keeps, per sender, the
-transfers still needed to judge new ones: those within the 24-hour frame
-plus the allowed lateness, the 19 before them, and each payee's first
-transfer. A late transfer also changes the flags of later transfers in its
-frame, so those are emitted again with a higher version; the final flags of
-a transfer are those of its highest version. State never holds a sender's
-whole history, only a bounded time span of it.
+"""Velocity flags on a transfer stream, right for rows however late they arrive.
+
+The stream keeps every sender's transfers as a state table of narrow rows,
+partitioned by a hash of the sender. A micro-batch adds its rows, reads back the
+history of its own senders and flags them with the batch operators. A late
+transfer can change the flags of its sender's later ones, so those are emitted
+again; the flags of a transfer are those of the last batch that emitted it.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from transferlens.config import DEFAULTS
-from transferlens.functions.money import cents
-from transferlens.functions.text import account_number_key
-from transferlens.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, micros
-from transferlens.session import ship_package
+from transferlens.config import DEFAULTS, Thresholds
+from transferlens.functions.timecols import micros
+from transferlens.operators import signals as S
 
 FLAG_COLUMNS = ("high_frequency_24h", "amount_spike", "new_recipient_burst", "unusual_hours", "multiple_accounts")
+HISTORY = "id long, sender_id long, recipient_id long, created_at timestamp_ntz, source_amount double, batch_id long, bucket int"
+#: Partitions of the state table by sender, and files that a busy sender's rows of one batch are spread over.
+BUCKETS, SPREAD = 64, 4
 
-OUT_SCHEMA = T.StructType(
-    [T.StructField("txn_id", T.LongType()), T.StructField("version", T.LongType())]
-    + [T.StructField(c, T.BooleanType()) for c in FLAG_COLUMNS]
-)
-STATE_SCHEMA = T.StructType([T.StructField("rows", T.StringType()), T.StructField("version", T.LongType())])
-
-ROW_FIELDS = ("ts", "txn_id", "recipient_id", "cents", "account", "rcreated")
-
-
-def flags_for(rows: pd.DataFrame, first: dict, targets: np.ndarray, th=DEFAULTS) -> pd.DataFrame:
-    """Flags of the rows at positions ``targets`` of the sorted history ``rows``."""
-    ts = rows["ts"].to_numpy(dtype=np.int64)
-    ids = rows["txn_id"].to_numpy(dtype=np.int64)
-    c = rows["cents"].to_numpy(dtype=float)
-    acct = rows["account"].to_numpy(dtype=object)
-    rid = rows["recipient_id"].to_numpy(dtype=np.int64)
-    rcreated = rows["rcreated"].to_numpy(dtype=float)
-    is_first = np.array([tuple(first.get(int(r), (None, None))) == (int(t), int(i)) for r, t, i in zip(rid, ts, ids)], dtype=bool)
-    day = 24 * MICROS_PER_HOUR
-    out = []
-    for k in targets:
-        t = ts[k]
-        lo = np.searchsorted(ts, t - day, side="left")
-        hi = np.searchsorted(ts, t, side="right")
-        count = hi - lo
-        accounts = {a for a in acct[lo:hi] if a is not None}
-        new_in = int(is_first[lo:hi].sum())
-        p0 = max(0, k - th.prior_rows)
-        prior = c[p0:k]
-        prior = prior[~np.isnan(prior)]
-        n_prior = k - p0
-        spike = bool(n_prior >= th.spike_min_prior and not np.isnan(c[k]) and c[k] * n_prior >= th.spike_ratio * prior.sum())
-        rc = rcreated[k]
-        fresh = bool(not np.isnan(rc) and t - th.fresh_payee_minutes * MICROS_PER_MINUTE <= rc <= t)
-        burst = fresh or bool(is_first[k] and new_in >= th.new_recipient_min)
-        sod = (t % MICROS_PER_DAY)
-        unusual = th.unusual_start_hour * MICROS_PER_HOUR <= sod < th.unusual_end_hour * MICROS_PER_HOUR
-        out.append((int(ids[k]), count >= th.high_frequency_min_count, spike, burst, bool(unusual),
-                    len(accounts) >= th.multiple_accounts_min))
-    return pd.DataFrame(out, columns=["txn_id", *FLAG_COLUMNS])
-
-
-def _update(lateness_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            raw, version = state.get
-            payload = json.loads(raw)
-            old = pd.DataFrame(payload["rows"], columns=list(ROW_FIELDS))
-            first = {int(k): tuple(v) for k, v in payload["first"].items()}
-        else:
-            old, version, first = pd.DataFrame(columns=list(ROW_FIELDS)), 0, {}
-        new = new[list(ROW_FIELDS)]
-        rows = pd.concat([old, new], ignore_index=True).drop_duplicates("txn_id", keep="last")
-        rows = rows.sort_values(["ts", "txn_id"], kind="mergesort").reset_index(drop=True)
-        for r, t, i in zip(new["recipient_id"], new["ts"], new["txn_id"]):
-            cur = first.get(int(r))
-            if cur is None or (int(t), int(i)) < tuple(cur):
-                first[int(r)] = (int(t), int(i))
-        start = min(zip(new["ts"].astype("int64"), new["txn_id"].astype("int64")))
-        ts = rows["ts"].to_numpy(dtype=np.int64)
-        ids = rows["txn_id"].to_numpy(dtype=np.int64)
-        affected = np.array([(a, b) >= start for a, b in zip(ts, ids)])
-        # Later rows change only if a new row lies in their 24-hour frame, prior rows or payee.
-        targets = np.nonzero(affected)[0]
-        version += 1
-        flags = flags_for(rows, first, targets)
-        flags.insert(1, "version", version)
-        # Keep what later rows can need: the lateness span plus one frame, and 19 rows before it.
-        horizon = int(ts.max()) - lateness_us - 24 * MICROS_PER_HOUR
-        keep_from = max(0, min(int(np.searchsorted(ts, horizon, side="left")), len(rows)) - DEFAULTS.prior_rows)
-        kept = rows.iloc[keep_from:]
-        state.update((json.dumps({
-            "rows": kept.astype(object).where(kept.notna(), None).values.tolist(),
-            "first": {str(k): list(v) for k, v in first.items()},
-        }), int(version)))
-        yield flags
-
-    return update
-
-
-def velocity_input(transfers: DataFrame, recipients: DataFrame) -> DataFrame:
-    """Transfers (stream or table) with the payee's account and save time (a stream-static join)."""
-    r = recipients.select(
-        F.col("id").alias("recipient_id"),
-        F.concat_ws("\u0001", "bank_name", account_number_key(F.col("account_number"))).alias("account"),
-        micros(F.col("created_at")).cast("double").alias("rcreated"),
-    )
-    t = transfers.select(
-        "sender_id", F.col("id").alias("txn_id"), "recipient_id", micros(F.col("created_at")).alias("ts"),
-        cents(F.col("source_amount")).cast("double").alias("cents"),
-    )
-    return t.join(r, "recipient_id", "left")
+
+def velocity_flags(transfers: DataFrame, recipients: DataFrame, since: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
+    """The five flags of each sender's transfers from its time in ``since`` (``sender``, ``start`` in microseconds) on."""
+    df = S.with_recipient(S.transfer_base(transfers), recipients)
+    accounts = S.accounts_table(df)
+    df = S.sender_frames(S.with_first_time(df), th)
+    df = df.join(since, F.col("sender_id").eqNullSafe(F.col("sender")) & (F.col("ts") >= F.col("start")), "left_semi")
+    hits = (S.hit_high_frequency(th), S.spike_test(th), S.hit_new_recipient_burst(th), S.hit_unusual_hours(th), S.hit_multiple_accounts(th))
+    return S.with_counts(df, accounts, "accounts_24h").select("txn_id", *(h.alias(c) for h, c in zip(hits, FLAG_COLUMNS, strict=True)))
+
+
+def _flag_batch(spark: SparkSession, recipients: DataFrame, out_dir: str, th: Thresholds):
+    history, results = os.path.join(out_dir, "history"), os.path.join(out_dir, "results")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("sender_id"), F.lit(BUCKETS)).cast("int")
+        rows = batch.select("id", "sender_id", "recipient_id", "created_at", "source_amount", bucket.alias("bucket"))
+        rows = rows.repartition("bucket", F.pmod(F.xxhash64("id"), F.lit(SPREAD)))
+        rows.write.mode("append").partitionBy("bucket").parquet(os.path.join(history, f"batch_id={batch_id}"))
+
+        # A batch that is run again after a failure adds its rows twice; they count once below and in the results.
+        kept = spark.read.schema(HISTORY).parquet(history)
+        new = kept.filter(F.col("batch_id") == batch_id)
+        since = new.groupBy(F.col("sender_id").alias("sender")).agg(F.min(micros(F.col("created_at"))).alias("start"))
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]  # at most BUCKETS numbers
+        own = kept.filter(F.col("bucket").isin(touched)).join(since, F.col("sender_id").eqNullSafe(F.col("sender")), "left_semi")
+        flags = velocity_flags(own.dropDuplicates(["id"]), recipients, since, th)
+        flags.write.mode("append").parquet(os.path.join(results, f"batch_id={batch_id}"))
+
+    return run
 
 
 def start_velocity_stream(
     spark: SparkSession, transfers_stream: DataFrame, recipients: DataFrame, out_dir: str,
-    lateness_hours: int = 7 * 24, available_now: bool = True,
+    available_now: bool = True, th: Thresholds = DEFAULTS,
 ):
-    """Start the stream; each batch appends its emitted (txn_id, version, flags) under its batch id."""
-    ship_package(spark)
-    flagged = velocity_input(transfers_stream, recipients).groupBy("sender_id").applyInPandasWithState(
-        _update(lateness_hours * MICROS_PER_HOUR), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    results = os.path.join(out_dir, "results")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(results, f"batch_id={batch_id}"))
-
-    w = flagged.writeStream.outputMode("append").foreachBatch(write).option(
+    """Start the stream; each batch writes the flags it emits under its batch id."""
+    w = transfers_stream.writeStream.foreachBatch(_flag_batch(spark, recipients, out_dir, th)).option(
         "checkpointLocation", os.path.join(out_dir, "checkpoint")
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
@@ -147,7 +68,7 @@ def start_velocity_stream(
 
 
 def velocity_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final flags per transfer: the highest version emitted."""
+    """Flags per transfer, as last emitted."""
     r = spark.read.parquet(os.path.join(out_dir, "results"))
-    best = r.groupBy("txn_id").agg(F.max(F.struct("version", "batch_id", *FLAG_COLUMNS)).alias("_b"))
+    best = r.groupBy("txn_id").agg(F.max(F.struct("batch_id", *FLAG_COLUMNS)).alias("_b"))
     return best.select("txn_id", *[F.col(f"_b.{c}").alias(c) for c in FLAG_COLUMNS])
