@@ -62,9 +62,20 @@ def test_batch_screening_writes_once(spark, sf001):
     J.fraud_screening_batch_job(spark, sf001, out_dir=out)
     for name in ("analysis_log", "analysis_archive", "remediation_log"):
         assert spark.read.parquet(os.path.join(out, name)).count() == n
-    snaps = os.listdir(os.path.join(out, "queue_snapshot"))
-    q = spark.read.parquet(os.path.join(out, "queue_snapshot", snaps[0]))
-    assert q.filter(~F.col("processed")).count() == 0 and q.count() == t.transfer_queue.count()
+    log = spark.read.parquet(os.path.join(out, "analysis_log"))
+    newest = t.analysis_log.agg(F.max("id")).first()[0]
+    assert sorted(r.id for r in log.select("id").collect()) == list(range(newest + 1, newest + 1 + n))
+    audit = spark.read.parquet(os.path.join(out, "remediation_log"))
+    assert audit.join(log.withColumnRenamed("id", "analysis_id"), ["analysis_id", "txn_id"]).count() == n
+    after = Tables(spark, [sf001, out])
+    assert after.transfer_queue.filter(~F.col("processed")).count() == 0 and after.transfer_queue.count() == t.transfer_queue.count()
+    want = {r.txn_id: (r.decision, r.anomaly_score) for r in res.collect()}
+    before = {r.id: (r.status, r.anomaly_score) for r in t.transfers.collect()}
+    same = lambda x: tuple(repr(v) for v in x)  # NaN equals itself
+    assert {r.id: same((r.status, r.anomaly_score)) for r in after.transfers.collect()} == {i: same(v) for i, v in (before | want).items()}
+    critical = {r.sender_id for r in res.filter("risk_tier = 'CRITICAL'").collect()}
+    frozen = {r.id: (r.wallet_frozen, r.kyc_status) for r in after.users.collect()}
+    assert len(frozen) == t.users.count() and all(frozen.get(u, ("FROZEN", "PENDING_SUBMISSION")) == ("FROZEN", "PENDING_SUBMISSION") for u in critical)
     rejects = pending.count() - known.count()
     assert spark.read.parquet(os.path.join(out, "rejected_queue_rows")).count() == rejects if rejects else True
 

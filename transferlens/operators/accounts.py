@@ -516,5 +516,5 @@ def register_recipients(recipients: DataFrame, requests: DataFrame) -> DataFrame
     base = max_id(recipients, "id")
     return requests.select(
         (F.lit(base) + F.col("request_seq")).alias("id"), "sender_id", "name", "bank_name", "account_number",
-        "routing_number", "country", F.upper("currency").alias("currency"), "source_id",
+        "routing_number", "country", F.upper("currency").alias("currency"), F.col("at").alias("created_at"), "source_id",
     )

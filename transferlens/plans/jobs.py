@@ -4,7 +4,8 @@ data folder and returns the query's result as a DataFrame.
 Jobs whose work includes writing (logs, snapshots, rejects) take
 ``out_dir``; when it is omitted they write under a new folder of the
 session's shared checkpoint root, so every run leaves its outputs on shared
-storage and never overwrites its inputs.
+storage and never overwrites its inputs. A later job sees the result when
+it is given both folders: ``job(spark, [data_dir, out_dir])``.
 """
 
 from __future__ import annotations
@@ -217,7 +218,7 @@ def bulk_transfer_intake_job(spark, data_dir, out_dir: str | None = None):
     sinks.append_new(rows, sinks.out_path(out, "transfers"), ["id"])
     sinks.append_new(IN.queue_enqueue(rows, t.transfer_queue), sinks.out_path(out, "transfer_queue"), ["txn_id"])
     sinks.append_new(new.select("upload_id", "row"), ledger, ["upload_id", "row"])
-    sinks.write_table(IN.bulk_summary(res, t.bulk_uploads), sinks.out_path(out, "bulk_summary"))
+    sinks.write_snapshot(IN.bulk_summary(res, t.bulk_uploads), sinks.snapshot_path(out, "bulk_summary"))
     return _finish(res, out)
 
 
@@ -301,6 +302,31 @@ def account_replay_job(spark, data_dir, out_dir: str | None = None):
     return new.select("id", "kyc_status", "kyc_document_type", "kyc_document_number", "wallet_balance", "wallet_frozen", "base_currency")
 
 
+def register_recipients_job(spark, data_dir, requests: DataFrame, out_dir: str | None = None):
+    """Save the payees that ``requests`` ask for (a payee's columns, ``request_seq``, ``source_id`` and the time ``at``)."""
+    res = staged(A.register_recipients(_t(spark, data_dir).recipients, requests), "payees")
+    sinks.append_new(res.drop("source_id"), sinks.out_path(_out(spark, out_dir, "register_recipients"), "recipients"), ["id"])
+    return res
+
+
+def wallet_funding_job(spark, data_dir, requests: DataFrame, deposits: DataFrame, out_dir: str | None = None):
+    """Pay for transfers from wallets and write the changed accounts and transfers.
+
+    ``requests`` has ``txn_id``, ``sender_id``, ``at`` and ``cost_cents``;
+    ``deposits`` the account commands that balances don't hold yet.
+    """
+    t = _t(spark, data_dir)
+    outcomes, balances = A.wallet_funding(t.users, requests, deposits)
+    out = _out(spark, out_dir, "wallet_funding")
+    outcomes = sinks.write_snapshot(outcomes, sinks.snapshot_path(out, "funding_outcomes"))
+    users = t.users.drop("wallet_balance").join(balances, "id").select(*t.users.columns)
+    sinks.write_snapshot(users, sinks.changes_path(out, "users"))
+    funded = outcomes.filter(F.col("outcome") == "FUNDED").select(F.col("txn_id").alias("id"), F.lit("FUNDED").alias("status"))
+    transfers = t.transfers.drop("status").join(funded, "id").select(*t.transfers.columns)
+    sinks.write_snapshot(transfers, sinks.changes_path(out, "transfers"))
+    return outcomes
+
+
 def transfer_status_updates_job(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
     snap, rejects = A.transfer_status_updates(t.transfers, t.status_updates)
@@ -420,9 +446,8 @@ def _analysis_times(spark, data_dir):
 
 def analysis_log_write_job(spark, data_dir, out_dir: str | None = None):
     v, t = _analysis_times(spark, data_dir)
-    rows = R.analysis_log_rows(v, t.transfers).withColumn("analysis_date", F.to_date("analyzed_at"))
     path = sinks.out_path(_out(spark, out_dir, "analysis_log_write"), "analysis_log")
-    sinks.append_new(rows, path, ["txn_id"], ["analysis_date"])
+    SCR.append_analyses(R.analysis_log_rows(v, t.transfers), path, t.analysis_log)
     return spark.read.parquet(path).select(
         "txn_id", "reference_number", "sender_id", "recipient_id", "source_amount", "is_fraud", "fraud_type",
         "anomaly_score", "velocity_flags", "evidence", "decision", "analyzed_at",
@@ -471,8 +496,8 @@ def reverification_queue_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
 
 def result_export_job(spark, data_dir, out_dir: str | None = None):
     rec = R.result_export(_t(spark, data_dir).bulk_uploads)
-    path = sinks.out_path(_out(spark, out_dir, "result_export"), "records")
-    rec.select("record").write.mode("overwrite").text(path)
+    path = sinks.snapshot_path(_out(spark, out_dir, "result_export"), "records")
+    rec.select("record").write.text(path)
     return rec.select("upload_id", "uploaded_at", "content", "record")
 
 
@@ -603,8 +628,8 @@ def learned_fraud_classifier_job(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
     scores, model, auc = learned_fraud_classifier(t.transfers, t.recipients, t.users, t.status_updates)
     out = _out(spark, out_dir, "learned_fraud_classifier")
-    model.write().overwrite().save(sinks.out_path(out, "model"))
-    spark.createDataFrame([(float(auc),)], "evaluation_auc double").write.mode("overwrite").json(sinks.out_path(out, "evaluation"))
+    model.save(sinks.snapshot_path(out, "model"))
+    spark.createDataFrame([(float(auc),)], "evaluation_auc double").write.json(sinks.snapshot_path(out, "evaluation"))
     path = sinks.snapshot_path(out, "scores")
     scores.write.parquet(path)
     return spark.read.parquet(path)
@@ -612,7 +637,8 @@ def learned_fraud_classifier_job(spark, data_dir, out_dir: str | None = None):
 
 def fraud_screening_batch_job(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
-    return SCR.fraud_screening_batch(t.transfer_queue, t.transfers, t.users, t.recipients, _out(spark, out_dir, "fraud_screening_batch"))
+    out = _out(spark, out_dir, "fraud_screening_batch")
+    return SCR.fraud_screening_batch(t.transfer_queue, t.transfers, t.users, t.recipients, t.analysis_log, out)
 
 
 # Streaming --------------------------------------------------------------------------

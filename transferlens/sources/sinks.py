@@ -8,6 +8,7 @@ and never over their input.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The entries of the folder at ``path`` in order of their names; none where it doesn't exist."""
+    if not _exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted(entry.getPath().toString() for entry in entries)
+
+
+def unseen(df: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Rows whose ``key`` is not yet in the Parquet folder at ``path``."""
+    if not _exists(df.sparkSession, path):
+        return df
+    return df.join(df.sparkSession.read.parquet(path).select(*key).distinct(), key, "left_anti")
+
+
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
-    """Append rows whose ``key`` is not yet in the Parquet folder at ``path`` (one pass, no count)."""
-    spark = df.sparkSession
-    fresh = df
-    if _exists(spark, path):
-        have = spark.read.parquet(path).select(*key).distinct()
-        fresh = df.join(have, key, "left_anti")
-    w = fresh.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    """Append the rows of ``df`` that are :func:`unseen` (one pass, no count)."""
+    unseen(df, path, key).write.mode("append").partitionBy(*partition_by or []).parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
@@ -39,18 +48,20 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a result table to a folder of its own (replacing an earlier run's output there)."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def out_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def _run_id() -> str:
+    """A new name that sorts after those of earlier runs."""
+    return f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def snapshot_path(root: str, name: str) -> str:
-    """A new folder for one snapshot: ``root/name/<run id>``."""
-    return os.path.join(root, name, uuid.uuid4().hex)
+    """A new folder for a whole table."""
+    return os.path.join(root, f"{name}-snapshots", _run_id())
+
+
+def changes_path(root: str, name: str) -> str:
+    """A new folder for rows that take the place of those with the same id."""
+    return os.path.join(root, f"{name}-changes", _run_id())

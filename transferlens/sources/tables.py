@@ -8,11 +8,14 @@ and column names are lower-cased whatever the writer used.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transferlens.sources.sinks import children
+
 TS = T.TimestampNTZType()
 L = T.LongType()
 S = T.StringType()
@@ -105,24 +108,42 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame:
     """Read one service table with its declared schema and lower-case names.
 
     Each file is matched with the declared schema by name, in any case, so a
     folder may mix layouts: missing columns read as null, extra ones are dropped.
-    """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
-
-def table_scan(spark: SparkSession, data_dir: str, name: str = "transfers") -> DataFrame:
+    ``data_dir`` may also be a data folder followed by folders that jobs wrote
+    to, oldest first. The table is then as those jobs left it: of each folder,
+    the newest snapshot counts, then added rows, then changed ones.
+    """
+    schema = SCHEMAS[name]
+    read = lambda path: spark.read.schema(schema).parquet(path).select(*schema.names)
+    if isinstance(data_dir, str):
+        return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    first, *written = data_dir
+    out = read(table_path(first, name))
+    for folder in written:
+        added = os.path.join(folder, name)
+        for snapshot in children(spark, f"{added}-snapshots")[-1:]:
+            out = read(snapshot)
+        if children(spark, added):
+            out = out.unionByName(read(added))
+        for changes in map(read, children(spark, f"{added}-changes")):
+            out = out.join(changes.select("id"), "id", "left_anti").select(*schema.names).unionByName(changes)
+    return out
+
+
+def table_scan(spark: SparkSession, data_dir: str | Sequence[str], name: str = "transfers") -> DataFrame:
     """Scan any service table: declared columns in stored order, rows unchanged."""
     return read_table(spark, data_dir, name)
 
 
 class Tables:
-    """Lazy access to the service tables of one data folder."""
+    """Lazy access to the service tables of one data folder, and of what jobs wrote since (see :func:`read_table`)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | Sequence[str]):
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
