@@ -157,3 +157,19 @@ def test_funding_matches_plain_python_fold(spark, sf001):
     out, _ = A.wallet_funding(t.users, reqs, t.account_commands)
     got = {r.txn_id: (r.outcome, r.balance_after) for r in out.collect()}
     assert got == want
+
+
+def test_folds_keep_large_ids_and_refuse_endless_deposits(spark):
+    # Made-up accounts; ids above 2**53 don't fit a floating-point number.
+    big = 2**60 + 1
+    users = spark.createDataFrame([(big, 10.0)], "id long, wallet_balance double")
+    at = "2025-03-0{} 10:00:00".format
+    requests = spark.createDataFrame([(big + 2, big, at(2), 500), (big + 4, big, at(3), 900)], "txn_id long, sender_id long, at string, cost_cents long")
+    deposits = spark.createDataFrame(
+        [(1, big, "DEPOSIT", float("inf"), at(1), 1), (2, None, "DEPOSIT", 5.0, at(1), 2), (3, big, "DEPOSIT", 1.5, at(2), 3)],
+        "command_id long, user_id long, command string, amount double, at string, seq long",
+    )
+    timed = lambda df: df.withColumn("at", F.col("at").cast("timestamp_ntz"))
+    outcomes, balances = A.wallet_funding(users, timed(requests), timed(deposits))
+    assert sorted(map(tuple, outcomes.collect())) == [(big + 2, big, "FUNDED", 6.5), (big + 4, big, "INSUFFICIENT_FUNDS", 6.5)]
+    assert [tuple(r) for r in balances.collect()] == [(big, 6.5)]

@@ -28,8 +28,8 @@ def cents(x: Column) -> Column:
 
 
 def positive_amount(x: Column) -> Column:
-    """True for a finite-or-infinite number above zero; false for null, NaN, zero, negative."""
-    return F.coalesce(x.isNotNull() & ~F.isnan(x) & (x > 0), F.lit(False))
+    """True for a finite number above zero; false for null, NaN, infinity, zero, negative."""
+    return F.coalesce((x > 0) & (x < float("inf")), F.lit(False))  # NaN is above infinity
 
 
 def valid_number(x: Column) -> Column:

@@ -296,7 +296,7 @@ def replay_step(state: dict | None, events: list[dict]) -> tuple[dict | None, li
         wallet = s["wallet_frozen"] if s["wallet_frozen"] is not None else "ACTIVE"
         if cmd == "DEPOSIT":
             amt = _none(r["amount"])
-            if amt is None or not amt > 0:
+            if amt is None or not 0 < amt < math.inf:
                 err = "AMOUNT_NOT_POSITIVE"
             else:
                 s["deposit_cents"] = int(s["deposit_cents"] or 0) + int(math.floor(abs(amt) * 100 + 0.5))
