@@ -59,6 +59,9 @@ CASES = {
     "reverification_by_priority": (J.reverification_by_priority_job, ["source", "source_id"], None),
     "enrich_profiles": (J.enrich_profiles_job, ["txn_id"], None),
     "corridor_pricing_drift": (J.corridor_pricing_drift_job, ["day", "source_currency", "target_currency"], None),
+    "screening_gap_audit": (J.screening_gap_audit_job, ["txn_id"], None),
+    "trace_fraud_money": (J.trace_fraud_money_job, ["txn_id"], None),
+    "frozen_sender_review": (J.frozen_sender_review_job, ["user_id"], None),
     "upsert_rates": (J.upsert_rates_job, ["source_currency", "target_currency"],
                      ["source_currency", "target_currency", "rate", "fee_percentage", "created_at", "updated_at"]),
 }

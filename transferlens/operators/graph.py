@@ -1,4 +1,4 @@
-"""Mule rings: groups of senders tied by accounts they both paid.
+"""Mule rings (senders tied by accounts they both paid) and the onward path of stolen money.
 
 Components are found in a few rounds of joins and grouped minima; the loop on
 the driver reads one count and one checksum per round. Each round's edges are
@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens.functions.text import account_number_key
-from transferlens.session import staged
+from transferlens.operators.signals import recipient_owners
+from transferlens.session import staged, work_dir
+
+CARRIES_MONEY = ("FUNDED", "PROCESSING", "COMPLETED")
 
 
 def sender_account_edges(transfers: DataFrame, recipients: DataFrame) -> DataFrame:
@@ -68,3 +71,38 @@ def fraud_ring_components(transfers: DataFrame, recipients: DataFrame) -> DataFr
     return labels.join(sizes, "label").join(accts, "label").select(
         "sender_id", F.col("label").alias("ring_id"), "ring_size", "ring_accounts"
     )
+
+
+def trace_fraud_money(transfers: DataFrame, recipients: DataFrame, users: DataFrame, log: DataFrame) -> DataFrame:
+    """Transfers judged fraudulent and every later transfer of the people their money reached, with the fewest hops to each.
+
+    Each round looks at the users whom money reached earlier than in any round
+    before, and traces what they sent between the two times. So every transfer
+    is traced once, and a round costs what it adds, however long the chains.
+    """
+    spark = transfers.sparkSession
+    judged = log.filter("is_fraud").select(F.col("txn_id").alias("id")).distinct().withColumn("fraud", F.lit(True))
+    paid = recipient_owners(recipients, users).withColumnRenamed("owner_id", "paid_user_id")
+    moves = transfers.filter(F.col("status").isin(*CARRIES_MONEY)).join(judged, "id", "left").join(paid, "recipient_id", "left")
+    moves = staged(moves.select(F.col("id").alias("txn_id"), "sender_id", "paid_user_id", "created_at", "fraud"), "money-moves")
+    others = moves.filter("fraud IS NULL").drop("fraud")
+    found, folder = moves.filter("fraud").drop("fraud"), work_dir(spark, "traced-money")
+    reached, hops = None, 0
+    while True:
+        path = f"{folder}/hops={hops}"
+        found.write.parquet(path)
+        found = spark.read.schema(others.schema).parquet(path)
+        if found.isEmpty():
+            break
+        # A payment to oneself moves no money on.
+        now = found.filter("paid_user_id <> sender_id").groupBy(F.col("paid_user_id").alias("sender_id")).agg(F.min("created_at").alias("since"))
+        if reached is None:
+            reached = now.withColumn("until", F.lit(None).cast("timestamp_ntz"))
+        else:
+            before = reached.select("sender_id", F.col("since").alias("until"))
+            reached = before.join(now, "sender_id", "full").select("sender_id", F.least("since", "until").alias("since"), "until")
+        reached = staged(reached, "reached-users")
+        new = reached.filter("until IS NULL OR since < until")
+        found = others.join(new, "sender_id").filter("created_at > since AND (until IS NULL OR created_at <= until)").select(*others.columns)
+        hops += 1
+    return spark.read.schema("txn_id long, sender_id long, paid_user_id long, hops int").parquet(folder)

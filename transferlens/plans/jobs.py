@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transferlens.operators import accounts as A
+from transferlens.operators import audits as AU
 from transferlens.operators import enrich as E
 from transferlens.operators import graph as G
 from transferlens.operators import intake as IN
@@ -592,6 +593,11 @@ def fraud_ring_components_job(spark, data_dir):
     return G.fraud_ring_components(t.transfers, t.recipients)
 
 
+def trace_fraud_money_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return G.trace_fraud_money(t.transfers, t.recipients, t.users, t.analysis_log)
+
+
 def enrich_profiles_job(spark, data_dir):
     t = _t(spark, data_dir)
     return E.enrich_profiles(t.transfers, t.users, t.recipients)
@@ -641,6 +647,46 @@ def fraud_screening_batch_job(spark, data_dir, out_dir: str | None = None):
     return SCR.fraud_screening_batch(t.transfer_queue, t.transfers, t.users, t.recipients, t.analysis_log, out)
 
 
+# Audits -----------------------------------------------------------------------------
+
+def screening_gap_audit_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return AU.screening_gaps(t.transfers, t.transfer_queue, t.analysis_log)
+
+
+def screening_backtest_job(spark, data_dir):
+    """The rule scorer, the amount fallback and the logged scores against what reviewers decided."""
+    from transferlens.operators.classifier import outcome_labels
+
+    t = _t(spark, data_dir)
+    outcomes = staged(outcome_labels(t.status_updates).join(t.transfers.select(F.col("id").alias("txn_id")), "txn_id", "left_semi"), "outcomes")
+    latest = t.analysis_log.groupBy("txn_id").agg(F.max_by("anomaly_score", F.struct("analyzed_at", "id")).alias("anomaly_score"))
+    scorers = {"RULE": RU.rule_score(t.transfers, t.recipients, t.users), "AMOUNT": SC.fallback_score(t.transfers), "LOG": latest}
+    rows = [df.select(F.lit(name).alias("scorer"), "txn_id", F.col("anomaly_score").cast("double").alias("anomaly_score")) for name, df in scorers.items()]
+    return AU.score_thresholds(rows[0].unionByName(rows[1]).unionByName(rows[2]), outcomes, list(scorers))
+
+
+def frozen_sender_review_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
+    t = _t(spark, data_dir)
+    freezes = staged(R.freeze_log(t.analysis_log, t.account_commands, as_of), "freezes")
+    checks = R.reverification_queue(t.analysis_log, t.account_commands, as_of)
+    return AU.frozen_senders(freezes, R.remediation_log(t.analysis_log), checks, t.transfers, t.users)
+
+
+def funding_reconciliation_job(spark, data_dir, funded_dir: str, out_dir: str | None = None):
+    """Check the wallets that a funding run left in ``funded_dir``, and write the users whose ledger doesn't close."""
+    t, new = _t(spark, data_dir), _t(spark, [data_dir, funded_dir])
+    ledgers = staged(AU.wallet_ledgers(t.users, t.transfers, t.account_commands, new.users, new.transfers), "ledgers")
+    sinks.write_snapshot(ledgers.filter("NOT closes"), sinks.snapshot_path(_out(spark, out_dir, "funding_reconciliation"), "open_ledgers"))
+    return ledgers
+
+
+def sender_first_seen_cohorts_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    verdicts = RU.rule_score(t.transfers, t.recipients, t.users)
+    return AU.signup_cohorts(t.users, t.transfers, verdicts, S.detect_rapid_onboarding(t.transfers, t.users))
+
+
 # Streaming --------------------------------------------------------------------------
 
 def fraud_screening_stream_job(spark, data_dir, out_dir: str | None = None):
