@@ -350,24 +350,23 @@ def replay_step(state: dict | None, events: list[dict]) -> tuple[dict | None, li
     return s, out
 
 
-def account_replay(users: DataFrame, cmds: DataFrame, period_days: int = 28) -> tuple[DataFrame, DataFrame]:
-    """Replay the mixed command log per user; returns (new users snapshot, rejected commands)."""
-    state = users.select(
+def replay_state(users: DataFrame) -> DataFrame:
+    """What a replay changes about each user, before the first command."""
+    return users.select(
         F.col("id").alias("user_id"), "kyc_status", "kyc_document_type", "kyc_document_number", "wallet_balance",
         F.lit(0).cast("long").alias("deposit_cents"), "wallet_frozen", "base_currency",
     )
-    ev = cmds.filter(F.col("command") != "SIGNUP").dropDuplicates(["command_id"]).select(
-        "command_id", "user_id", "command", "amount", "document_type", "document_number", "value", "at", "seq"
-    )
-    period = F.floor(micros(F.col("at")) / F.lit(period_days * MICROS_PER_DAY)).cast("long")
-    final, rejects = fold_by_period(state, ev, "user_id", period, replay_step, REPLAY_OUT, order=["at", "seq", "command_id"])
+
+
+def with_replayed_state(users: DataFrame, final: DataFrame) -> DataFrame:
+    """The users table after a replay that left the users it touched in the state ``final``."""
     j = users.join(final.select(
         F.col("user_id").alias("id"), F.col("kyc_status").alias("_k"), F.col("kyc_document_type").alias("_dt"),
         F.col("kyc_document_number").alias("_dn"), F.col("deposit_cents").alias("_dc"),
         F.col("wallet_frozen").alias("_w"), F.col("base_currency").alias("_c"), F.lit(True).alias("_seen"),
     ), "id", "left")
     seen = F.col("_seen").isNotNull()
-    snapshot = j.select(
+    return j.select(
         "id", "email", "full_name", "role",
         F.when(seen, F.col("_k")).otherwise(F.col("kyc_status")).alias("kyc_status"),
         F.when(seen, F.col("_dt")).otherwise(F.col("kyc_document_type")).alias("kyc_document_type"),
@@ -377,7 +376,16 @@ def account_replay(users: DataFrame, cmds: DataFrame, period_days: int = 28) ->
         F.when(seen, F.col("_c")).otherwise(F.col("base_currency")).alias("base_currency"),
         "created_at", "updated_at",
     )
-    return snapshot, rejects
+
+
+def account_replay(users: DataFrame, cmds: DataFrame, period_days: int = 28) -> tuple[DataFrame, DataFrame]:
+    """Replay the mixed command log per user; returns (new users snapshot, rejected commands)."""
+    ev = cmds.filter(F.col("command") != "SIGNUP").dropDuplicates(["command_id"]).select(
+        "command_id", "user_id", "command", "amount", "document_type", "document_number", "value", "at", "seq"
+    )
+    period = F.floor(micros(F.col("at")) / F.lit(period_days * MICROS_PER_DAY)).cast("long")
+    final, rejects = fold_by_period(replay_state(users), ev, "user_id", period, replay_step, REPLAY_OUT, order=["at", "seq", "command_id"])
+    return with_replayed_state(users, final), rejects
 
 
 FUND_OUT = T.StructType([

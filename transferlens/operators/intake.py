@@ -31,6 +31,12 @@ def assign_references(requests: DataFrame, transfers: DataFrame, key: str = "req
     return assign_reference_numbers(requests.select(key), key, transfers).select(key, "reference_number")
 
 
+def with_new_keys(accepted: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Accepted requests with a new transfer id (``txn_id``) and reference each."""
+    new = accepted.withColumn("txn_id", F.lit(max_id(transfers, "id")) + F.col("request_id"))
+    return new.join(assign_references(accepted, transfers), "request_id")
+
+
 def transfer_intake(requests: DataFrame, users: DataFrame, recipients: DataFrame, rates: DataFrame, transfers: DataFrame) -> DataFrame:
     """Validate and price single requests; accepted ones get ids, references and PENDING."""
     v = validated_requests(requests, users, recipients, rates)

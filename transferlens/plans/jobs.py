@@ -19,6 +19,7 @@ from transferlens.operators import enrich as E
 from transferlens.operators import graph as G
 from transferlens.operators import intake as IN
 from transferlens.operators import investigate as Q
+from transferlens.operators import live as LV
 from transferlens.operators import lookups as L
 from transferlens.operators import pricing as P
 from transferlens.operators import remediation as R
@@ -236,6 +237,25 @@ def queue_enqueue_job(spark, data_dir, out_dir: str | None = None):
     return _finish(rows, out)
 
 
+def live_request_replay_job(spark, data_dir, out_dir: str | None = None):
+    """Serve all logged changes and requests in order; writes the new tables, transfers and refusals."""
+    t = _t(spark, data_dir)
+    served, users, refused = LV.serve_requests(t.transfer_requests, t.account_commands, t.rate_updates, t.users, t.recipients, t.exchange_rates)
+    served = staged(served, "served-requests")
+    out = _out(spark, out_dir, "live_request_replay")
+    rates, bad_updates = P.rate_table_maintenance(t.exchange_rates, t.rate_updates)
+    sinks.write_snapshot(users, sinks.snapshot_path(out, "users"))
+    sinks.write_snapshot(rates.select(*t.exchange_rates.columns), sinks.snapshot_path(out, "exchange_rates"))
+    accepted = served.filter("fee IS NOT NULL").withColumn("status", F.when(F.col("error").isNull(), "FUNDED").otherwise("PENDING"))
+    accepted = IN.with_new_keys(accepted, t.transfers)
+    sinks.append_new(IN.new_transfer_rows(accepted, "at"), sinks.out_path(out, "transfers"), ["id"])
+    sinks.append_new(refused, sinks.out_path(out, "rejected_commands"), ["command_id"])
+    sinks.append_new(bad_updates, sinks.out_path(out, "rejected_rate_updates"), ["update_id"])
+    sinks.append_new(served.filter("fee IS NULL").select("request_id", "sender_id", "recipient_id", "source_amount", "error"),
+                     sinks.out_path(out, "rejected_requests"), ["request_id"])
+    return served.select("request_id", "error", "exchange_rate", "fee", "target_amount", "balance_after")
+
+
 # Accounts ----------------------------------------------------------------------
 
 def register_users_job(spark, data_dir, out_dir: str | None = None):
