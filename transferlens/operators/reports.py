@@ -65,14 +65,18 @@ def sender_risk_profile(transfers: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def approx_account_fan_in(transfers: DataFrame, recipients: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per paid account: estimated distinct senders (HyperLogLog++) and the exact transfer count."""
+def approx_account_fan_in(transfers: DataFrame, recipients: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Per paid account: estimated distinct senders and the exact transfer count.
+
+    The sketches are short lists until an account has many senders, so the
+    many accounts with few cost little; the standard error is below 1 %.
+    """
     r = recipients.select(
         F.col("id").alias("recipient_id"), "bank_name", account_number_key(F.col("account_number")).alias("account_number")
     )
     j = transfers.select("sender_id", "recipient_id").join(r, "recipient_id", "inner")
     return j.groupBy("bank_name", "account_number").agg(
-        F.approx_count_distinct("sender_id", rsd).cast("double").alias("est_senders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("sender_id", log_registers)).cast("double").alias("est_senders"),
         F.count(F.lit(1)).alias("est_transfers"),
     )
 
