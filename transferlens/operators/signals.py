@@ -234,12 +234,22 @@ def _bucketed(df: DataFrame, ts: str, size: int, copies: int, name: str = "_b")
     return df.withColumn(name, F.explode(F.sequence(b, b + F.lit(copies))))
 
 
+def _amount_band(amount: str) -> Column:
+    """Binary digits of an amount. The next hop carries half of it or more, so has as many digits or one less."""
+    return F.length(F.bin(amount))
+
+
+def _next_bands(df: DataFrame, amount: str) -> DataFrame:
+    """Rows tagged with each band (``_m``) that the next hop's amount may lie in."""
+    return df.withColumn("_m", F.explode(F.array(_amount_band(amount) - 1, _amount_band(amount))))
+
+
 def circular_closers(transfers: DataFrame, recipients: DataFrame, users: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
     """Transfers that close a 2- or 3-user loop: (txn_id, loop_users), smallest size per transfer.
 
     Hops are range-joined on user pairs plus a time bucket as wide as the
     window, so a busy user is only paired with hops of the same few days,
-    never with all of their history. Hops that cannot start or continue a
+    never with all of their history, and only with those of a fitting order of size. Hops that cannot start or continue a
     loop (no way back) are semi-joined away first.
     """
     width = th.circular_window_hours * MICROS_PER_HOUR
@@ -249,9 +259,9 @@ def circular_closers(transfers: DataFrame, recipients: DataFrame, users: DataFra
     # Two users: h1 u1->u2 then h2 u2->u1.
     h1 = _bucketed(h.select(F.col("src").alias("u1"), F.col("dst").alias("u2"), F.col("ts").alias("t1"), F.col("cents").alias("c1")), "t1", width, 1)
     h2 = h.select(F.col("txn_id"), F.col("src").alias("u2"), F.col("dst").alias("u1"), F.col("ts").alias("t2"), F.col("cents").alias("c2"))
-    h2 = h2.withColumn("_b", F.floor(F.col("t2") / F.lit(width)).cast("long"))
+    h2 = h2.withColumn("_b", F.floor(F.col("t2") / F.lit(width)).cast("long")).withColumn("_m", _amount_band("c2"))
     two = (
-        h2.join(h1, ["u1", "u2", "_b"], "inner")
+        h2.join(_next_bands(h1, "c1"), ["u1", "u2", "_b", "_m"], "inner")
         .filter((F.col("t1") < F.col("t2")) & (F.col("t2") - F.col("t1") <= width) & in_amount("c1", "c2"))
         .select("txn_id", F.lit(2).alias("loop_users"))
     )
@@ -263,10 +273,10 @@ def circular_closers(transfers: DataFrame, recipients: DataFrame, users: DataFra
     a = a.select(F.col("src").alias("u1"), F.col("dst").alias("u2"), F.col("ts").alias("t1"), F.col("cents").alias("c1"))
     bb = h.join(sources, h.dst == sources.u, "left_semi")  # u3 pays onward
     bb = bb.select(F.col("src").alias("u2"), F.col("dst").alias("u3"), F.col("ts").alias("t2"), F.col("cents").alias("c2"))
-    a = _bucketed(a, "t1", width, 1)
-    bb = bb.withColumn("_b", F.floor(F.col("t2") / F.lit(width)).cast("long"))
+    a = _next_bands(_bucketed(a, "t1", width, 1), "c1")
+    bb = bb.withColumn("_b", F.floor(F.col("t2") / F.lit(width)).cast("long")).withColumn("_m", _amount_band("c2"))
     paths = (
-        bb.join(a, ["u2", "_b"], "inner")
+        bb.join(a, ["u2", "_b", "_m"], "inner")
         .filter(
             (F.col("u1") != F.col("u3")) & (F.col("t1") < F.col("t2"))
             & (F.col("t2") - F.col("t1") <= width) & in_amount("c1", "c2")
@@ -276,7 +286,7 @@ def circular_closers(transfers: DataFrame, recipients: DataFrame, users: DataFra
     h3 = h.select("txn_id", F.col("src").alias("u3"), F.col("dst").alias("u1"), F.col("ts").alias("t3"), F.col("cents").alias("c3"))
     h3 = h3.withColumn("_b", F.explode(F.sequence(F.floor(F.col("t3") / F.lit(width)).cast("long") - 1, F.floor(F.col("t3") / F.lit(width)).cast("long"))))
     three = (
-        h3.join(paths, ["u1", "u3", "_b"], "inner")
+        h3.withColumn("_m", _amount_band("c3")).join(_next_bands(paths, "c2"), ["u1", "u3", "_b", "_m"], "inner")
         .filter((F.col("t2") < F.col("t3")) & (F.col("t3") - F.col("t1") <= width) & in_amount("c2", "c3"))
         .select("txn_id", F.lit(3).alias("loop_users"))
     )
