@@ -13,6 +13,6 @@ WITH RECURSIVE owners AS (
     UNION
     SELECT m.id, m.sender_id, m.paid, m.created_at, p.hops + 1
     FROM traced p JOIN moves m ON m.sender_id = p.paid AND p.sender_id <> m.sender_id AND p.created_at < m.created_at
-    WHERE NOT m.fraud AND p.hops < 12
+    WHERE NOT m.fraud
 )
 SELECT id AS txn_id, sender_id, paid AS paid_user_id, min(hops) AS hops FROM traced GROUP BY ALL
