@@ -85,7 +85,7 @@ class Encoder(dict):
         if (self.drops_space or self.keeps_space) and not any(c in text for c in CONTROLS):
             if self.drops_space:
                 return b"".join(map(self.__getitem__, words)) + last
-            if len(words) == text.count(" ") + text.count("\n") + 1:  # single spaces and line breaks between words only
+            if words == text.replace("\n", " ").split(" "):  # single spaces and line breaks between words only
                 lines = [line.replace(" ", "\n ").split("\n") for line in text.split("\n")]
                 return self.newline.join(b"".join(map(self.__getitem__, line)) for line in lines) + last
         return self.slow(text) + last
