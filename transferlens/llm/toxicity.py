@@ -21,81 +21,97 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transferlens.session import staged
-
 PLACES = 1 << 18
 PREFIXES = (4, 5, 6)
 LETTERS = re.compile(r"[^\W\d_]+")
-CACHED_WORDS = 1_000_000
+#: A word is cached up to this length, and so many of them, before the cache starts anew.
+WORD_CHARS, CACHED_WORDS = 64, 1_000_000
+#: Keeps norms of texts without known terms above 0.
+TINY = 1e-9
 
 
 class Terms(dict):
-    """Maps a word with its marks to the places of its terms, or of those terms that ``chosen`` numbers; kept per worker."""
-
-    def __init__(self, chosen: dict[int, int] | None = None) -> None:
-        self.chosen = chosen
+    """Maps a word with its marks to the places of its terms, as bytes of 32-bit numbers; kept per worker."""
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         terms = {part[:n] for part in LETTERS.findall(word) for n in (*PREFIXES, len(part))}
-        places = {xxhash.xxh32_intdigest(t.encode(errors="replace")) % PLACES for t in terms}
-        if self.chosen is not None:
-            places = {self.chosen[p] for p in places if p in self.chosen}
+        out = np.array([xxhash.xxh32_intdigest(t.encode(errors="replace")) % PLACES for t in terms], np.int32).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = out = tuple(places)
+        if len(word) <= WORD_CHARS:
+            self[word] = out
         return out
 
-    def of(self, text: str | None) -> list[int]:
-        """The distinct places of a whole text's terms."""
-        found: set[int] = set()
-        for places in map(self.__getitem__, set((text or "").lower().split())):
-            if places:
-                found.update(places)
-        return sorted(found)
+    def of(self, text: str | None) -> np.ndarray:
+        """The distinct places of a whole text's terms, sorted."""
+        return np.unique(np.frombuffer(b"".join(map(self.__getitem__, set((text or "").lower().split()))), np.int32))
 
 
 class Machine(NamedTuple):
-    """A fitted factorization machine: ``chosen`` numbers the places of the terms that it weighs."""
+    """A fitted factorization machine. ``table`` has a row for each place: its weight, its vector, the vector's
+    squared length, and what the place adds to the squared norms of a text's weights and vectors."""
 
-    chosen: dict[int, int]
     bias: float
-    weights: np.ndarray
-    vectors: np.ndarray
+    table: np.ndarray
+
+    def score(self, terms: np.ndarray) -> float:
+        weight, *vector, own, weight_norm, vector_norm = self.table[terms].sum(axis=0, dtype=np.float64)
+        raw = self.bias + weight / np.sqrt(weight_norm + TINY) + (np.square(vector).sum() - own) / 2 / (vector_norm + TINY)
+        return float(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
 
-    def score(self, terms: list[int]) -> float:
-        vectors = self.vectors[terms]
-        pairs = (vectors.sum(axis=0) ** 2).sum() - (vectors**2).sum()
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[terms].sum() + pairs / 2, -30, 30))))
 
+def fit(terms: np.ndarray, sizes: np.ndarray, y: np.ndarray, factors: int = 8, epochs: int = 10, rates: tuple[float, float] = (0.3, 0.03), seed: int = 5) -> Machine:
+    """A machine for texts of ``sizes`` terms each, one after another in ``terms``, with labels ``y`` of 0 and 1.
 
-def fit(x: np.ndarray, y: np.ndarray, factors: int = 8, epochs: int = 40, rate: float = 0.02, decay: float = 1e-4, seed: int = 5) -> tuple[float, np.ndarray, np.ndarray]:
-    """Bias, weights and vectors for rows ``x`` of 0 and 1 and labels ``y``, by Adam on the log loss."""
-    draw = np.random.default_rng(seed)
-    values = [np.zeros(1), np.zeros(x.shape[1]), draw.normal(0, 0.01, (x.shape[1], factors))]
-    moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-    step = 0
+    All terms are weighed, by Adagrad on the log loss. Rare ones would let it
+    learn the sample by heart, so steps differ: a weight's grow with how far
+    the term's own labels are from the average, a vector's with how often the
+    term occurs, whatever its labels, as a term may count in pairs only.
+    """
+    draw, mean = np.random.default_rng(seed), y.mean()
+    count = np.bincount(terms, minlength=PLACES)
+    # Squared difference from the expected count over its variance, which is that of one text at least.
+    variance = mean * (1 - mean) * (count * (1 - count / (len(y) + 1)) + 1)
+    surprise = (np.bincount(terms, np.repeat(y, sizes), PLACES) - count * mean) ** 2 / variance
+    often = count / (count + 50)
+    scale = np.stack([surprise, *[often] * factors]).astype(np.float32)
+    values = scale * np.concatenate([np.zeros((1, PLACES)), draw.normal(0, 0.1, (factors, PLACES))]).astype(np.float32)
+    squares = 1e-8 / np.maximum(scale, 1e-6) ** 2
+    steps = scale * np.array([rates[0], *[rates[1]] * factors], np.float32)[:, None]
+    bias, bias_squares = np.log(mean / (1 - mean)), 1e-8
+
+    ends, batches = np.cumsum(sizes), []
+    filled = draw.permutation(np.flatnonzero(sizes))
+    for rows in np.array_split(filled, len(filled) // 256 + 1) if len(filled) else []:
+        part = np.concatenate([terms[ends[i] - sizes[i] : ends[i]] for i in rows])
+        order = np.argsort(part, kind="stable")
+        places, first = np.unique(part[order], return_index=True)
+        starts = np.cumsum(sizes[rows]) - sizes[rows]
+        norms = [np.add.reduceat(x[part] ** 2, starts) + TINY for x in (surprise, often)]
+        batches.append((part, starts, np.repeat(np.arange(len(rows)), sizes[rows])[order], places, first, 1 / np.sqrt(norms[0]), 1 / norms[1], y[rows]))
     for _ in range(epochs):
-        order = draw.permutation(len(x))
-        for rows in np.array_split(order, max(1, len(x) // 256)):
-            b, w, v = values
-            part = x[rows].astype(np.float64)
-            sums = part @ v
-            raw = b[0] + part @ w + ((sums**2).sum(axis=1) - part @ (v**2).sum(axis=1)) / 2
-            error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - y[rows]) / len(rows)
-            slopes = [error.sum(keepdims=True), part.T @ error + decay * w, part.T @ (error[:, None] * sums) - v * (part.T @ error)[:, None] + decay * v]
-            step += 1
-            for value, slope, (mean, square) in zip(values, slopes, moments, strict=True):
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope**2 - square)
-                value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return float(values[0][0]), values[1], values[2]
-
-
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, max_terms: int = 1024) -> Machine:
+        for k in draw.permutation(len(batches)):
+            part, starts, text, places, first, weight_share, pair_share, labels = batches[k]
+            found = values[:, part]
+            sums = np.add.reduceat(found, starts, axis=1)
+            own = np.add.reduceat((found[1:] ** 2).sum(axis=0), starts)
+            raw = bias + weight_share * sums[0] + pair_share * ((sums[1:] ** 2).sum(axis=0) - own) / 2
+            error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels) / len(labels)
+            slopes = np.concatenate([(error * weight_share)[None], error * pair_share * sums[1:]]).astype(np.float32)
+            slopes = np.add.reduceat(slopes[:, text], first, axis=1)
+            slopes[1:] -= values[1:, places] * np.add.reduceat((error * pair_share)[text], first)
+            squares[:, places] += slopes**2
+            values[:, places] -= steps[:, places] * slopes / np.sqrt(squares[:, places])
+            bias_squares += error.sum() ** 2
+            bias -= 0.1 * error.sum() / np.sqrt(bias_squares)
+    table = np.stack([*values, (values[1:] ** 2).sum(axis=0), surprise**2, often**2], axis=1)
+    return Machine(float(bias), table.astype(np.float32))
+
+
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> Machine:
     """Fits a machine on about ``sample_rows`` of the rows of ``docs`` that ``labels`` marks (``doc_id``, ``toxic``).
 
-    The sample is drawn by a hash of the id. Only the ``max_terms`` terms that
-    tell its labels apart best are weighed. An id with several labels is toxic
+    The sample is drawn by a hash of the id. An id with several labels is toxic
     if one of them says so; null labels don't count. Without rows of both
     labels, every score is that of the only label seen, or 0.
     """
@@ -108,23 +124,14 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, max_ter
         terms = Terms()
         for batch in batches:
             found = [terms.of(t.as_py()) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.int32()))], ["toxic", "terms"])
-
-    sample = staged(rows.select("toxic", "text").mapInArrow(run, "toxic int, terms array<int>"), "toxicity-sample")
-    n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if toxic in (0, n):
-        return Machine({}, 30.0 if toxic else -30.0, np.zeros(0), np.zeros((0, 1)))
-    # Squared difference from the expected count over its variance, for each term; terms seen once tell nothing.
-    terms = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
-    rate = toxic / n
-    surprise = (F.col("bad") - F.col("n") * rate) ** 2 / (F.col("n") * (1 - F.col("n") / (n + 1)))
-    best = terms.filter("n > 1").orderBy(surprise.desc(), "term").limit(max_terms)
-    chosen = {r.term: i for i, r in enumerate(best.select("term").collect())}
-    kept = sample.select("toxic", F.array_intersect("terms", F.array(*map(F.lit, chosen)).cast("array<int>")).alias("terms")).collect()
-    x, y = np.zeros((len(kept), len(chosen)), dtype=np.int8), np.array([r.toxic for r in kept], dtype=np.float64)
-    for i, row in enumerate(kept):
-        x[i, [chosen[t] for t in row.terms]] = 1
-    return Machine(chosen, *fit(x, y))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array(found, pa.list_(pa.int32()))], ["doc_id", "toxic", "terms"])
+
+    sample = rows.select("doc_id", "toxic", "text").mapInArrow(run, "doc_id long, toxic int, terms array<int>").toArrow().sort_by("doc_id")
+    y = sample["toxic"].to_numpy().astype(np.float64)
+    if y.sum() in (0, len(y)):
+        return Machine(30.0 if y.any() else -30.0, np.zeros((PLACES, 4), np.float32))
+    terms = sample["terms"].combine_chunks()
+    return fit(terms.flatten().to_numpy(), terms.value_lengths().to_numpy(), y)
 
 
 def toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
@@ -133,7 +140,7 @@ def toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
     # Only texts go to Python and only scores come back; the other columns stay where they are.
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        terms = Terms(machine.chosen)
+        terms = Terms()
         for texts in batches:
             yield pa.array([machine.score(terms.of(t.as_py())) for t in texts], pa.float64())
 
