@@ -1,7 +1,8 @@
 """Toxicity scores by a factorization machine over hashed terms.
 
 A text's terms are its words and their first letters, hashed to a fixed number
-of places. The machine gives each term a weight and a short vector; the product
+of places. Scripts without spaces don't show where words begin, so there every
+few letters in a row are a term. The machine gives each term a weight and a short vector; the product
 of two vectors is the weight of that pair, so that an insult counts for more
 next to the mention of a group, which weights alone can't express.
 
@@ -23,7 +24,14 @@ from pyspark.sql import functions as F
 
 PLACES = 1 << 18
 PREFIXES = (4, 5, 6)
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters and vowel signs of scripts without spaces: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = (
+    r"\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+    r"\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+GRAMS = (1, 2, 3, 4)
+#: Runs of such letters, and runs of others.
+LETTERS = re.compile(rf"([{UNSPACED}]+)|((?:(?![{UNSPACED}])[^\W\d_])+)")
 #: A word is cached up to this length, and so many of them, before the cache starts anew.
 WORD_CHARS, CACHED_WORDS = 64, 1_000_000
 #: Keeps norms of texts without known terms above 0.
@@ -34,11 +42,17 @@ class Terms(dict):
     """Maps a word with its marks to the places of its terms, as bytes of 32-bit numbers; kept per worker."""
 
     def __missing__(self, word: str) -> bytes:
-        terms = {part[:n] for part in LETTERS.findall(word) for n in (*PREFIXES, len(part))}
+        terms, unspaced = set(), False
+        for run, part in LETTERS.findall(word):
+            if run:
+                unspaced = True
+                terms.update(run[i : i + n] for n in GRAMS for i in range(len(run) - n + 1))
+            else:
+                terms.update(part[:n] for n in (*PREFIXES, len(part)))
         out = np.array([xxhash.xxh32_intdigest(t.encode(errors="replace")) % PLACES for t in terms], np.int32).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if len(word) <= WORD_CHARS:
+        if len(word) <= WORD_CHARS and not unspaced:  # whole clauses seldom come again
             self[word] = out
         return out
 
