@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferlens.llm import exact_dedup, line_dedup, mixing, packing, quality, secrets, simhash, token_files, toxicity, url_templates
+from transferlens.llm import (
+    certified_packing, divergence, exact_dedup, line_dedup, mixing, packing, quality, secrets, simhash, token_files, toxicity, url_templates,
+)
 from transferlens.session import work_dir
 
 
@@ -85,3 +87,13 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(written(of(*base)), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
     )
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wording of each source differs from other sources of its language, and by which terms."""
+    return divergence.divergence(table(spark, data_dir, "documents"))
+
+
+def pack_whole_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, uncut where they fit, in as few sequences of 2048 ids as can be."""
+    return certified_packing.fewest_sequences(table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json")).drop("ids")
