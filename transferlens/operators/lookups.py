@@ -21,6 +21,7 @@ NEXT_STATUSES = {
     "SUSPICIOUS": ("PROCESSING", "FAILED"),
 }
 RISK_STATUSES = ("FAILED", "SUSPICIOUS")
+PAYEE_COLUMNS = ("id", "name", "account_number", "currency")
 
 
 def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
@@ -104,17 +105,17 @@ def list_transactions(transfers: DataFrame, sender_id: int | None = None) -> Dat
     )
 
 
-def list_recipients(recipients: DataFrame, bucket_size: int = 100_000) -> DataFrame:
-    """Each sender's payees in id order with a per-sender rank.
+def list_recipients(recipients: DataFrame, bucket_size: int = 100_000, columns: tuple[str, ...] = PAYEE_COLUMNS) -> DataFrame:
+    """Each sender's payees in id order with a per-sender rank and their ``columns``.
 
     The rank is a running count split by id ranges, so a sender with a very
     large payee book is spread over several tasks.
     """
     from transferlens.operators.windows import running_count
 
-    r = recipients.select("sender_id", "id", "name", "account_number", "currency")
+    r = recipients.select("sender_id", *columns)
     out = running_count(r, "sender_id", ["id"], F.floor(F.col("id") / F.lit(bucket_size)), name="rank")
-    return out.select("sender_id", "rank", "id", "name", "account_number", "currency")
+    return out.select("sender_id", "rank", *columns)
 
 
 def latest_recipient(recipients: DataFrame) -> DataFrame:
@@ -229,5 +230,6 @@ def pending_backlog(queue: DataFrame) -> DataFrame:
 
 
 def payees_of(recipients: DataFrame, senders: DataFrame) -> DataFrame:
-    """The saved payees of ``senders`` (``sender_id``, repeats allowed), ranked by id within each sender."""
-    return list_recipients(recipients.join(senders.select("sender_id"), "sender_id", "left_semi"))
+    """The saved payees of ``senders`` (``sender_id``, repeats allowed) with their bank details, ranked by id within each sender."""
+    columns = ("id", "name", "bank_name", "account_number", "routing_number", "country", "currency")
+    return list_recipients(recipients.join(senders.select("sender_id"), "sender_id", "left_semi"), columns=columns)

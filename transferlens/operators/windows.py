@@ -252,8 +252,8 @@ def distinct_in_range(
 ) -> DataFrame:
     """(id, ``name``): distinct non-null ``item`` values among the key's rows with ts in [ts - width, ts].
 
-    Only rows with a non-null item get a row; callers join the counts back
-    (a missing count is 0), so the wide input is not carried through.
+    Rows without an item add nothing, but are given their count too. Callers
+    join the counts back, so the wide input is not carried through.
 
     Sliding ``collect_set`` frames cost the frame size per row. Here each row
     instead becomes two events: +1 at its time and -1 when it stops being its
@@ -278,7 +278,8 @@ def distinct_in_range(
     end = F.least(F.coalesce(F.col("_next"), F.col(ts_col) + F.lit(width + 1)), F.col(ts_col) + F.lit(width + 1))
     adds = with_next.select(key, F.col(ts_col).alias("_t"), F.lit(1).alias("_w"), F.col(id_col).alias("_row"))
     drops = with_next.select(key, end.alias("_t"), F.lit(-1).alias("_w"), F.lit(None).cast(df.schema[id_col].dataType).alias("_row"))
-    events = adds.unionByName(drops).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)).cast("long"))
+    without = df.filter(F.col(item).isNull()).select(key, F.col(ts_col).alias("_t"), F.lit(0).alias("_w"), F.col(id_col).alias("_row"))
+    events = adds.unionByName(drops).unionByName(without).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)).cast("long"))
     per_bucket = events.groupBy(key, "_b").agg(F.sum("_w").alias("_bw"))
     carry = per_bucket.select(
         key, "_b",

@@ -480,10 +480,7 @@ def analysis_archive_write_job(spark, data_dir, out_dir: str | None = None):
     rows = R.archive_rows(v, t.transfers)
     path = sinks.out_path(_out(spark, out_dir, "analysis_archive_write"), "analysis_archive")
     sinks.append_new(rows, path, ["txn_id"])
-    return spark.read.parquet(path).select(
-        "txn_id", "reference_number", "sender_id", "recipient_id", "source_amount", "target_amount", "fee", "status",
-        "is_fraud", "fraud_type", "anomaly_score", "velocity_flags", "evidence", "decision", "analyzed_at",
-    )
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def remediation_apply_job(spark, data_dir, out_dir: str | None = None):

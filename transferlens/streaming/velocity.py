@@ -1,10 +1,8 @@
 """Velocity flags on a transfer stream, right for rows however late they arrive.
 
-The stream keeps every sender's transfers as a state table of narrow rows,
-partitioned by a hash of the sender. A micro-batch adds its rows, reads back the
-history of its own senders and flags them with the batch operators. A late
-transfer can change the flags of its sender's later ones, so those are emitted
-again; the flags of a transfer are those of the last batch that emitted it.
+Each sender's transfers are keyed state (:mod:`transferlens.streaming.history`).
+A late transfer can change the flags of later ones, so those are emitted again;
+the flags of a transfer are those of the last batch that emitted it.
 """
 
 from __future__ import annotations
@@ -15,60 +13,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transferlens.config import DEFAULTS, Thresholds
-from transferlens.functions.timecols import micros
+from transferlens.functions.timecols import MICROS_PER_DAY
 from transferlens.operators import signals as S
+from transferlens.session import ship_package, staged
+from transferlens.streaming.history import FLAG_COLUMNS, SenderHistory
 
-FLAG_COLUMNS = ("high_frequency_24h", "amount_spike", "new_recipient_burst", "unusual_hours", "multiple_accounts")
-HISTORY = "id long, sender_id long, recipient_id long, created_at timestamp_ntz, source_amount double, batch_id long, bucket int"
-#: Partitions of the state table by sender, and files that a busy sender's rows of one batch are spread over.
-BUCKETS, SPREAD = 64, 4
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def velocity_flags(transfers: DataFrame, recipients: DataFrame, since: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    """The five flags of each sender's transfers from its time in ``since`` (``sender``, ``start`` in microseconds) on."""
-    df = S.with_recipient(S.transfer_base(transfers), recipients)
-    accounts = S.accounts_table(df)
-    df = S.sender_frames(S.with_first_time(df), th)
-    df = df.join(since, F.col("sender_id").eqNullSafe(F.col("sender")) & (F.col("ts") >= F.col("start")), "left_semi")
-    hits = (S.hit_high_frequency(th), S.spike_test(th), S.hit_new_recipient_burst(th), S.hit_unusual_hours(th), S.hit_multiple_accounts(th))
-    return S.with_counts(df, accounts, "accounts_24h").select("txn_id", *(h.alias(c) for h, c in zip(hits, FLAG_COLUMNS, strict=True)))
+def numbered_accounts(recipients: DataFrame) -> DataFrame:
+    """Each payee's save time and bank account, which is named by the smallest recipient id that has it."""
+    r = S.recipient_accounts(recipients)
+    numbers = r.groupBy("account").agg(F.min("recipient_id").alias("number"))
+    return r.join(numbers, "account").select("recipient_id", "recipient_created_at", "number")
 
 
-def _flag_batch(spark: SparkSession, recipients: DataFrame, out_dir: str, th: Thresholds):
-    history, results = os.path.join(out_dir, "history"), os.path.join(out_dir, "results")
+def flag_changes(transfers: DataFrame, recipients: DataFrame, keep_days: int | None = None, th: Thresholds = DEFAULTS) -> DataFrame:
+    """``txn_id``, ``step`` and the five flags of every transfer whose flags a batch sets or changes.
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("sender_id"), F.lit(BUCKETS)).cast("int")
-        rows = batch.select("id", "sender_id", "recipient_id", "created_at", "source_amount", bucket.alias("bucket"))
-        rows = rows.repartition("bucket", F.pmod(F.xxhash64("id"), F.lit(SPREAD)))
-        rows.write.mode("append").partitionBy("bucket").parquet(os.path.join(history, f"batch_id={batch_id}"))
-
-        # A batch that is run again after a failure adds its rows twice; they count once below and in the results.
-        kept = spark.read.schema(HISTORY).parquet(history)
-        new = kept.filter(F.col("batch_id") == batch_id)
-        since = new.groupBy(F.col("sender_id").alias("sender")).agg(F.min(micros(F.col("created_at"))).alias("start"))
-        touched = [r.bucket for r in new.select("bucket").distinct().collect()]  # at most BUCKETS numbers
-        own = kept.filter(F.col("bucket").isin(touched)).join(since, F.col("sender_id").eqNullSafe(F.col("sender")), "left_semi")
-        flags = velocity_flags(own.dropDuplicates(["id"]), recipients, since, th)
-        flags.write.mode("append").parquet(os.path.join(results, f"batch_id={batch_id}"))
-
-    return run
+    ``recipients`` comes from :func:`numbered_accounts`. State is kept for
+    good, so that no transfer is too late. With ``keep_days``, what hasn't
+    changed for so many days is forgotten, and later transfers are flagged by
+    what is left.
+    """
+    rows = S.transfer_base(transfers).join(recipients, "recipient_id", "left").select(
+        "sender_id", "ts", F.col("txn_id").alias("id"), F.coalesce("recipient_id", F.lit(-1)).alias("recipient"),
+        F.coalesce("number", F.lit(-1)).alias("account"), F.coalesce("cents", F.lit(0)).cast("long").alias("cents"), F.col("cents").isNotNull().alias("valued"),
+        S.fresh_payee(th).alias("fresh"), S.hit_unusual_hours(th).alias("unusual"),
+    )
+    keep_ms = keep_days * MICROS_PER_DAY // 1000 if keep_days else None
+    schema = "txn_id long, step int, " + ", ".join(f"{c} boolean" for c in FLAG_COLUMNS)
+    return rows.groupBy("sender_id").transformWithStateInPandas(
+        SenderHistory(th, keep_ms), schema, "Update", "ProcessingTime" if keep_ms else "None",
+    )
 
 
 def start_velocity_stream(
     spark: SparkSession, transfers_stream: DataFrame, recipients: DataFrame, out_dir: str,
-    available_now: bool = True, th: Thresholds = DEFAULTS,
+    available_now: bool = True, keep_days: int | None = None, th: Thresholds = DEFAULTS,
 ):
-    """Start the stream; each batch writes the flags it emits under its batch id."""
-    w = transfers_stream.writeStream.foreachBatch(_flag_batch(spark, recipients, out_dir, th)).option(
-        "checkpointLocation", os.path.join(out_dir, "checkpoint")
-    )
+    """Start the stream; each batch writes the flags it emits under its batch id, so one that runs again only repeats its own."""
+    results = os.path.join(out_dir, "results")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(os.path.join(results, f"batch_id={batch_id}"))
+
+    ship_package(spark)
+    changes = flag_changes(transfers_stream, staged(numbered_accounts(recipients), "numbered-accounts"), keep_days, th)
+    w = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-    return w.start()
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)  # a query keeps the settings it is started with
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(PROVIDER, before)
 
 
 def velocity_results(spark: SparkSession, out_dir: str) -> DataFrame:
     """Flags per transfer, as last emitted."""
     r = spark.read.parquet(os.path.join(out_dir, "results"))
-    best = r.groupBy("txn_id").agg(F.max(F.struct("batch_id", *FLAG_COLUMNS)).alias("_b"))
+    best = r.groupBy("txn_id").agg(F.max(F.struct("batch_id", "step", *FLAG_COLUMNS)).alias("_b"))
     return best.select("txn_id", *[F.col(f"_b.{c}").alias(c) for c in FLAG_COLUMNS])
