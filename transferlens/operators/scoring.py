@@ -79,9 +79,11 @@ def parse_verdicts(replies: DataFrame) -> DataFrame:
     )
 
 
-def replay_model_verdicts(replies: DataFrame, transfers: DataFrame) -> DataFrame:
+def replay_model_verdicts(replies: DataFrame, transfers: DataFrame, unasked: bool = False) -> DataFrame:
     """Each transfer's verdict: first valid reply of attempts 1-3, else the amount fallback.
 
+    Transfers without any reply are left out, or with ``unasked`` get the fallback too.
+
     The choice is a grouped ``min`` over (attempt, reply_id, verdict), which
     Spark combines map-side, so a transfer with many replies never lands in
     one task as a whole group.
@@ -96,7 +98,7 @@ def replay_model_verdicts(replies: DataFrame, transfers: DataFrame) -> DataFrame
     )
     chosen = parsed.groupBy("txn_id").agg(F.min(usable).alias("m"))
     t = transfers.select(F.col("id").alias("txn_id"), "source_amount")
-    joined = chosen.join(t, "txn_id", "inner")
+    joined = t.join(chosen, "txn_id", "left" if unasked else "inner")
     fb = fallback_verdict(F.col("source_amount"))
     has = F.col("m").isNotNull()
 

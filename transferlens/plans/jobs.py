@@ -28,6 +28,7 @@ from transferlens.operators import rules as RU
 from transferlens.operators import scoring as SC
 from transferlens.operators import signals as S
 from transferlens.plans import screening as SCR
+from transferlens.plans.scorers import by_recorded_replies, by_rules
 from transferlens.session import staged, work_dir
 from transferlens.sources import sinks
 from transferlens.sources.bulk_csv import bulk_csv_read
@@ -661,7 +662,16 @@ def learned_fraud_classifier_job(spark, data_dir, out_dir: str | None = None):
 def fraud_screening_batch_job(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
     out = _out(spark, out_dir, "fraud_screening_batch")
-    return SCR.fraud_screening_batch(t.transfer_queue, t.transfers, t.users, t.recipients, t.analysis_log, out)
+    results = SCR.fraud_screening_batch(t.transfer_queue, t.transfers, t.users, t.analysis_log, out, by_rules(t))
+    return results.select(*SCR.RESULT_COLUMNS)
+
+
+def model_first_screening_job(spark, data_dir, out_dir: str | None = None, scorer=by_recorded_replies):
+    """Screen the queue by what the model said of each transfer, or by its amount where the model failed."""
+    t = _t(spark, data_dir)
+    out = _out(spark, out_dir, "model_first_screening")
+    results = SCR.fraud_screening_batch(t.transfer_queue, t.transfers, t.users, t.analysis_log, out, scorer(t))
+    return results.select("txn_id", "reference_number", "sender_id", "source", *SCR.RESULT_COLUMNS[3:])
 
 
 # Audits -----------------------------------------------------------------------------
