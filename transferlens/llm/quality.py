@@ -13,21 +13,33 @@ from transferlens.llm.common import words
 SYMBOLS = r"[#*$%&|<>]"
 #: A menu: several entries with separators between them.
 NAVIGATION = r"(?: [|›»•·] [^ ]+){3}"
-#: Words that end in doubled marks, as in shouted or scraped text.
-MARKED = r"[#*$%&!]{2,}"
+#: Marks that prose seldom has. A line may hold one, and another for every five words.
+MARKS = r"[#*$%&|<>{}^~=_@!]"
+#: What notices say, in English, French, German and Spanish.
 BOILERPLATE = (
-    r"(?i)\b(?:all rights reserved|privacy policy|cookie (?:policy|settings)|accept (?:all )?cookies|terms of (?:use|service)"
-    r"|enable javascript|click here|subscribe to our|sign up for|share on)\b"
+    r"(?iu)(?<!\p{L})(?:all rights reserved|privacy policy|cookie (?:policy|settings)|accept (?:all )?cookies|terms of (?:use|service)"
+    r"|enable javascript|click here|subscribe to our|sign up for|share on"
+    r"|tous droits réservés|politique de confidentialité|(?:accepter|gérer) (?:tous )?les cookies|conditions d['’]utilisation|activer javascript"
+    r"|cliquez ici|abonnez-vous à|inscrivez-vous à|partager sur"
+    r"|alle rechte vorbehalten|datenschutzerklärung|(?:alle )?cookies akzeptieren|nutzungsbedingungen|javascript aktivieren"
+    r"|hier klicken|klicken sie hier|newsletter abonnieren|teilen auf"
+    r"|todos los derechos reservados|política de (?:privacidad|cookies)|aceptar (?:todas )?las cookies|(?:términos|condiciones) de uso|activar javascript"
+    r"|haga clic aquí|haz clic aquí|suscríbete a|compartir en)(?!\p{L})"
 )
-#: A notice is short; longer lines that hold such a phrase are prose about it.
-NOTICE_CHARS = 200
+#: Such phrases make a line a notice if they are at least so large a part of it; else it is prose about them.
+NOTICE_SHARE = 0.1
+#: Marks that end or divide sentences, from Latin, Greek, Armenian, Arabic, Indic, Burmese, Khmer, Ethiopic, Tibetan and East Asian writing.
+SENTENCE_MARKS = r"[.!?:;…·։؟؛۔।॥။។፧።༎།。！？：；]"
+#: Scripts that set no mark at the end of a sentence.
+UNMARKED_SCRIPTS = r"[\p{IsThai}\p{IsLao}]"
 
 
 def fails(line: Column) -> Column:
     """Whether a line is a menu, a boilerplate notice, full of marks, or four words or more without a sentence mark."""
-    marked = 5 * F.regexp_count(line, F.lit(MARKED)) > F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
-    notice = (F.char_length(line) <= NOTICE_CHARS) & line.rlike(BOILERPLATE)
-    unended = ~line.rlike(r"[.!?:;…。！？]") & line.rlike(r"(?:[^\s]+\s+){3}[^\s]")
+    marked = 5 * (F.regexp_count(line, F.lit(MARKS)) - 1) > F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
+    phrases = F.char_length(line) - F.char_length(F.regexp_replace(line, BOILERPLATE, ""))
+    notice = line.rlike(BOILERPLATE) & (phrases >= NOTICE_SHARE * F.char_length(line))
+    unended = ~line.rlike(SENTENCE_MARKS) & line.rlike(r"(?:[^\s]+\s+){3}[^\s]") & ~line.rlike(UNMARKED_SCRIPTS)
     return line.rlike(NAVIGATION) | marked | notice | unended
 
 
