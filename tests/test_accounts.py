@@ -3,11 +3,14 @@
 import datetime as dt
 import math
 import os
+import random
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from transferlens.operators import accounts as A
+from transferlens.operators import replay as RP
+from transferlens.plans import jobs as J
 from transferlens.sources.tables import SCHEMAS, Tables
 
 T0 = dt.datetime(2025, 2, 3, 9, 0)
@@ -57,7 +60,7 @@ def test_replay_freeze_submit_approve_unfreeze(spark):
         dict(command_id=5, user_id=99, command="DEPOSIT", amount=5.0, at=at(5), seq=5),
         dict(command_id=6, user_id=1, command="DEPOSIT", amount=float("nan"), at=at(6), seq=6),
     ])
-    snap, rejects = A.account_replay(users, cmds)
+    snap, rejects = RP.account_replay(users, cmds)
     row = snap.collect()[0]
     assert (row.wallet_frozen, row.kyc_status, row.kyc_document_type) == ("ACTIVE", "APPROVED", "passport")
     assert sorted((r.command_id, r.error) for r in rejects.collect()) == [(5, "USER_NOT_FOUND"), (6, "AMOUNT_NOT_POSITIVE")]
@@ -113,7 +116,7 @@ def test_replay_matches_plain_python_fold(spark, sf001):
     users = pd.read_parquet(os.path.join(sf001, "users.parquet"))
     cmds = pd.read_parquet(os.path.join(sf001, "account_commands.parquet"))
     want = _py_replay(users, cmds)
-    snap, _ = A.account_replay(t.users, t.account_commands)
+    snap, _ = RP.account_replay(t.users, t.account_commands)
     for r in snap.collect():
         s = want[r.id]
         assert (r.kyc_status, r.kyc_document_type, r.kyc_document_number, r.wallet_frozen, r.base_currency) == (
@@ -122,6 +125,39 @@ def test_replay_matches_plain_python_fold(spark, sf001):
         assert abs(r.wallet_balance - expect_balance) < 1e-9
 
 
+def test_one_users_commands_spread_over_tasks(spark):
+    # Made up: nearly all commands are one user's, so they fill several tasks, whose states depend on one another.
+    draw = random.Random(2)
+    kinds = ["DEPOSIT", "KYC_SUBMIT", "KYC_APPROVE", "KYC_REJECT", "KYC_SET_STATUS", "KYC_RESET", "WALLET_FREEZE", "WALLET_UNFREEZE", "SET_CURRENCY"]
+    command = lambda i: dict(
+        command_id=i, user_id=5 if i % 50 else draw.randrange(9), command=draw.choice(kinds), at=T0 + dt.timedelta(hours=draw.randrange(900)), seq=i,
+        amount=float(draw.randrange(-5, 50)), document_type="Passport", document_number=f"N{i}", value=draw.choice(["usd", "KES", "REJECTED", "frozen", "?"]),
+    )
+    rows, people = [command(i) for i in range(4000)], [_user(i, kyc_status="PENDING_SUBMISSION", kyc_document_type=None, kyc_document_number=None) for i in range(1, 8)]
+    users, cmds = _users(spark, people), _cmds(spark, rows)
+    want = _py_replay(pd.DataFrame(people).astype(object).where(lambda d: d.notna(), None), pd.DataFrame(rows))
+    ordered = RP.judged_commands(users, cmds)
+    assert ordered.filter("user_id = 5").select(F.spark_partition_id()).distinct().count() > 3
+    snap, rejects = RP.account_replay(users, cmds)
+    got = {r.id: (r.kyc_status, r.kyc_document_type, r.kyc_document_number, r.wallet_frozen, r.base_currency, r.wallet_balance) for r in snap.collect()}
+    assert got == {i: (s["k"], s["dt"], s["dn"], s["w"], s["cur"], s["c"] / 100.0) for i, s in want.items()}
+    assert {r.user_id for r in rejects.filter("error = 'USER_NOT_FOUND'").collect()} == {0, 8}
+
+
+def test_transfers_meet_the_state_of_their_moment(spark, sf0001):
+    t = Tables(spark, sf0001)
+    got = {r.txn_id: tuple(r[2:]) for r in J.sender_state_audit_job(spark, sf0001).collect()}
+    users = pd.read_parquet(os.path.join(sf0001, "users.parquet"))
+    cmds = pd.read_parquet(os.path.join(sf0001, "account_commands.parquet"))
+    sent = sorted((r.sender_id, r.created_at, r.id) for r in t.transfers.collect())
+    assert len(got) == len(sent)
+    draw = random.Random(1)
+    for sender, at, i in draw.sample(sent, 150):
+        s = _py_replay(users[users.id == sender], cmds[(cmds.user_id == sender) & (cmds["at"] <= at)]).get(sender)
+        state = (s["k"], s["w"] or "ACTIVE", s["cur"] or "USD") if s else (None, None, None)
+        assert got[i] == (*state, state[:2] == ("APPROVED", "ACTIVE"))
+
+
 def test_funding_matches_plain_python_fold(spark, sf001):
     t = Tables(spark, sf001)
     tr = pd.read_parquet(os.path.join(sf001, "transfers.parquet"))

@@ -378,16 +378,6 @@ def with_replayed_state(users: DataFrame, final: DataFrame) -> DataFrame:
     )
 
 
-def account_replay(users: DataFrame, cmds: DataFrame, period_days: int = 28) -> tuple[DataFrame, DataFrame]:
-    """Replay the mixed command log per user; returns (new users snapshot, rejected commands)."""
-    ev = cmds.filter(F.col("command") != "SIGNUP").dropDuplicates(["command_id"]).select(
-        "command_id", "user_id", "command", "amount", "document_type", "document_number", "value", "at", "seq"
-    )
-    period = F.floor(micros(F.col("at")) / F.lit(period_days * MICROS_PER_DAY)).cast("long")
-    final, rejects = fold_by_period(replay_state(users), ev, "user_id", period, replay_step, REPLAY_OUT, order=["at", "seq", "command_id"])
-    return with_replayed_state(users, final), rejects
-
-
 FUND_OUT = T.StructType([
     T.StructField("txn_id", T.LongType()), T.StructField("sender_id", T.LongType()),
     T.StructField("outcome", T.StringType()), T.StructField("balance_after", T.DoubleType()),
