@@ -5,15 +5,16 @@ copies and count once. Most rules here need no sequential fold: a guard
 that only the first command of a user can pass (an approval, a freeze)
 becomes "first command per user", a grouped ``min``; a rule whose last
 accepted command wins becomes a grouped ``max``; per-command state is a
-bucketed running maximum. Only the mixed replay and wallet funding are
-true folds, run per period in :mod:`transferlens.operators.folds`.
+bucketed running maximum. Only wallet funding is a true fold, run per period
+in :mod:`transferlens.operators.folds`; the mixed command log is replayed by
+:mod:`transferlens.operators.replay`.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Generator, Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -270,11 +271,6 @@ REPLAY_STATE = T.StructType([
     T.StructField("wallet_balance", T.DoubleType()), T.StructField("deposit_cents", T.LongType()),
     T.StructField("wallet_frozen", T.StringType()), T.StructField("base_currency", T.StringType()),
 ])
-REPLAY_OUT = T.StructType([
-    T.StructField("command_id", T.LongType()), T.StructField("user_id", T.LongType()),
-    T.StructField("command", T.StringType()), T.StructField("error", T.StringType()),
-])
-
 
 def _none(v):
     if v is None:
@@ -384,32 +380,27 @@ FUND_OUT = T.StructType([
 ])
 
 
-def funding_step(state: dict | None, events: list[dict]) -> tuple[dict | None, list[tuple]]:
+def funding_step(state: dict | None, events: Iterator[dict]) -> Generator[tuple, None, dict | None]:
     """Apply one user's deposits and funding requests of one period in time order."""
-    if not events:
-        return state, []
-    user = int(events[0]["user_id"])
-    bal = int(state["balance_cents"]) if state is not None and state["balance_cents"] is not None else 0
-    # Funded transfers that are asked for again in a later period, as text: ids joined by commas.
-    later = {int(x) for x in ((state or {}).get("funded") or "").split(",") if x}
-    funded = set(later)
-    out = []
+    user, bal = (state or {}).get("user_id"), int((state or {}).get("balance_cents") or 0)
+    # Funded transfers that are asked for again later, as text: ids joined by commas.
+    funded = {int(x) for x in ((state or {}).get("funded") or "").split(",") if x}
     for r in events:
+        user = int(r["user_id"])
         if r["kind"] == 0:
             bal += int(r["cents"] or 0)
             continue
         eid = int(r["eid"])
         if eid in funded:
-            out.append((eid, user, "NOT_PENDING", bal / 100.0))
+            outcome = "NOT_PENDING"
         elif r["cents"] is None or bal < r["cents"]:
-            out.append((eid, user, "INSUFFICIENT_FUNDS", bal / 100.0))
+            outcome = "INSUFFICIENT_FUNDS"
         else:
-            bal -= int(r["cents"])
-            funded.add(eid)
+            outcome, bal = "FUNDED", bal - int(r["cents"])
             if r["again"]:
-                later.add(eid)
-            out.append((eid, user, "FUNDED", bal / 100.0))
-    return {"user_id": user, "balance_cents": bal, "funded": ",".join(map(str, sorted(later)))}, out
+                funded.add(eid)
+        yield eid, user, outcome, bal / 100.0
+    return {"user_id": user, "balance_cents": bal, "funded": ",".join(map(str, sorted(funded)))}
 
 
 def wallet_funding(users: DataFrame, requests: DataFrame, cmds: DataFrame, period_days: int = 28) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,8 @@ for all requests at once; only identity checks and balances need a fold.
 
 from __future__ import annotations
 
+from collections.abc import Generator, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,13 +78,12 @@ def priced_at_their_time(requests: DataFrame, cmds: DataFrame, updates: DataFram
     )
 
 
-def serve_step(state: dict | None, events: list[dict]) -> tuple[dict | None, list[tuple]]:
+def serve_step(state: dict | None, events: Iterator[dict]) -> Generator[tuple, None, dict | None]:
     """Serve one user's commands and requests of one period; ``deposit_cents`` is what the wallet gained or lost since the start."""
-    out = []
     for e in events:
         if e["kind"] == COMMAND:
             state, refused = replay_step(state, [e | {"command_id": e["eid"]}])
-            out += [(COMMAND, *r, None) for r in refused]
+            yield from ((COMMAND, *r, None) for r in refused)
             continue
         error = e["early"] or ("KYC_NOT_APPROVED" if state is None or state["kyc_status"] != "APPROVED" else e["late"])
         left = None if state is None else state["opening_cents"] + state["deposit_cents"]
@@ -91,8 +92,8 @@ def serve_step(state: dict | None, events: list[dict]) -> tuple[dict | None, lis
         elif not error:
             left -= e["cost_cents"]
             state = state | {"deposit_cents": state["deposit_cents"] - e["cost_cents"]}
-        out.append((REQUEST, e["eid"], e["user_id"], None, error, None if left is None else left / 100.0))
-    return state, out
+        yield REQUEST, e["eid"], e["user_id"], None, error, None if left is None else left / 100.0
+    return state
 
 
 def serve_requests(
