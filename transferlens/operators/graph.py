@@ -39,10 +39,11 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     edges = edges.filter("u != v")
     while True:
+        # Smallest neighbours are written before they are joined, so that a node with very many neighbours can be spread over tasks.
         both = edges.union(edges.select("v", "u"))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        low = staged(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "components")
+        large = staged(both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "components")
+        low = staged(large.groupBy("u").agg(F.min("v").alias("m")), "components")
         small = large.join(low, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
         edges = staged(small.select("e.u", "e.v").filter("u != v").distinct(), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

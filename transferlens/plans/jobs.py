@@ -28,6 +28,8 @@ from transferlens.operators import rules as RU
 from transferlens.operators import scoring as SC
 from transferlens.operators import signals as S
 from transferlens.operators import replay as RP
+from transferlens.operators.loops import money_loops
+from transferlens.operators.names import account_name_mismatches
 from transferlens.plans import screening as SCR
 from transferlens.plans.scorers import by_recorded_replies, by_rules
 from transferlens.session import staged, work_dir
@@ -685,6 +687,16 @@ def model_first_screening_job(spark, data_dir, out_dir: str | None = None, score
 
 # Audits -----------------------------------------------------------------------------
 
+def money_loops_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return money_loops(t.transfers, t.recipients, t.users)
+
+
+def account_name_mismatches_job(spark, data_dir):
+    t = _t(spark, data_dir)
+    return account_name_mismatches(t.recipients, t.transfers)
+
+
 def screening_gap_audit_job(spark, data_dir):
     t = _t(spark, data_dir)
     return AU.screening_gaps(t.transfers, t.transfer_queue, t.analysis_log)
