@@ -27,7 +27,7 @@ from transferlens.operators import reports as RP
 from transferlens.operators import rules as RU
 from transferlens.operators import scoring as SC
 from transferlens.operators import signals as S
-from transferlens.operators import replay as RP
+from transferlens.operators import replay
 from transferlens.operators.loops import money_loops
 from transferlens.operators.names import account_name_mismatches
 from transferlens.plans import screening as SCR
@@ -320,7 +320,7 @@ def set_base_currency_job(spark, data_dir, out_dir: str | None = None):
 
 def account_replay_job(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
-    snapshot, rejects = RP.account_replay(t.users, t.account_commands)
+    snapshot, rejects = replay.account_replay(t.users, t.account_commands)
     out = _out(spark, out_dir, "account_replay")
     new = sinks.write_snapshot(snapshot, sinks.snapshot_path(out, "users"))
     sinks.append_new(rejects, sinks.out_path(out, "rejected_commands"), ["command_id"])
@@ -331,8 +331,8 @@ def sender_state_audit_job(spark, data_dir, out_dir: str | None = None):
     """Transfers with their sender's account state at that moment; the states and their periods are written too."""
     t = _t(spark, data_dir)
     path = sinks.snapshot_path(_out(spark, out_dir, "sender_state_audit"), "account_states")
-    states = sinks.write_snapshot(RP.account_states(staged(RP.judged_commands(t.users, t.account_commands), "judged-commands")), path)
-    return RP.states_at_transfer(t.transfers, t.users, states)
+    states = sinks.write_snapshot(replay.account_states(staged(replay.judged_commands(t.users, t.account_commands), "judged-commands")), path)
+    return replay.states_at_transfer(t.transfers, t.users, states)
 
 
 def register_recipients_job(spark, data_dir, requests: DataFrame, out_dir: str | None = None):
