@@ -62,6 +62,7 @@ CASES = {
     "screening_gap_audit": (J.screening_gap_audit_job, ["txn_id"], None),
     "trace_fraud_money": (J.trace_fraud_money_job, ["txn_id"], None),
     "frozen_sender_review": (J.frozen_sender_review_job, ["user_id"], None),
+    "payout_exposure": (J.payout_exposure_job, ["target_currency", "day"], None),
     "upsert_rates": (J.upsert_rates_job, ["source_currency", "target_currency"],
                      ["source_currency", "target_currency", "rate", "fee_percentage", "created_at", "updated_at"]),
 }

@@ -28,6 +28,8 @@ from transferlens.operators import rules as RU
 from transferlens.operators import scoring as SC
 from transferlens.operators import signals as S
 from transferlens.operators import replay
+from transferlens.operators.exposure import payout_exposure
+from transferlens.operators.history_rank import amount_against_history
 from transferlens.operators.loops import money_loops
 from transferlens.operators.names import account_name_mismatches
 from transferlens.plans import screening as SCR
@@ -491,7 +493,7 @@ def analysis_archive_write_job(spark, data_dir, out_dir: str | None = None):
     v, t = _analysis_times(spark, data_dir)
     rows = R.archive_rows(v, t.transfers)
     path = sinks.out_path(_out(spark, out_dir, "analysis_archive_write"), "analysis_archive")
-    sinks.append_new(rows, path, ["txn_id"])
+    sinks.append_to_log(rows, path, "txn_id")
     return spark.read.parquet(path).select(*rows.columns)
 
 
@@ -508,10 +510,10 @@ def remediation_apply_job(spark, data_dir, out_dir: str | None = None):
 
 
 def remediation_log_job(spark, data_dir, out_dir: str | None = None):
-    rows = R.remediation_log(_t(spark, data_dir).analysis_log).withColumn("execution_date", F.to_date("executed_at"))
+    rows = R.remediation_log(_t(spark, data_dir).analysis_log)
     path = sinks.out_path(_out(spark, out_dir, "remediation_log"), "remediation_log")
-    sinks.append_new(rows, path, ["analysis_id"], ["execution_date"])
-    return spark.read.parquet(path).drop("execution_date")
+    sinks.append_to_log(rows.withColumn("execution_date", F.to_date("executed_at")), path, "analysis_id", ["execution_date"])
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def freeze_log_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
@@ -697,6 +699,14 @@ def account_name_mismatches_job(spark, data_dir):
     return account_name_mismatches(t.recipients, t.transfers)
 
 
+def payout_exposure_job(spark, data_dir):
+    return payout_exposure(_t(spark, data_dir).transfers)
+
+
+def amount_against_history_job(spark, data_dir):
+    return amount_against_history(_t(spark, data_dir).transfers)
+
+
 def screening_gap_audit_job(spark, data_dir):
     t = _t(spark, data_dir)
     return AU.screening_gaps(t.transfers, t.transfer_queue, t.analysis_log)
