@@ -41,11 +41,8 @@ def _latest_before(requests: DataFrame, changes: DataFrame, key: str, value: str
     return found.withColumn(value, F.col("_found.v")).select(*requests.columns, value)
 
 
-def priced_at_their_time(requests: DataFrame, cmds: DataFrame, updates: DataFrame, users: DataFrame, recipients: DataFrame, rates: DataFrame) -> DataFrame:
-    """Requests with the currencies, price and payee of their moment.
-
-    ``early`` and ``late`` are the errors that come before and after the check of the sender's identity.
-    """
+def with_currencies(requests: DataFrame, cmds: DataFrame, users: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Requests with the currencies of their moment, whether the payee is the sender's own (``_own``) and when it was saved (``_saved``)."""
     r = requests.withColumnRenamed("request_id", "eid").withColumn("kind", F.lit(REQUEST))
     currency = F.upper("value")
     set_to = cmds.filter((F.col("command") == "SET_CURRENCY") & currency.isin(*SUPPORTED_CURRENCIES)).select(
@@ -56,11 +53,19 @@ def priced_at_their_time(requests: DataFrame, cmds: DataFrame, updates: DataFram
     payees = recipients.select(
         F.col("id").alias("recipient_id"), F.col("sender_id").alias("_owner"), F.col("currency").alias("_cur"), F.col("created_at").alias("_saved")
     )
-    r = r.join(stored, "sender_id", "left").join(payees, "recipient_id", "left").select(
+    return r.join(stored, "sender_id", "left").join(payees, "recipient_id", "left").select(
         *requests.drop("request_id").columns, "eid", "kind", F.upper(F.coalesce("_set", "_base", F.lit("USD"))).alias("source_currency"),
-        F.upper("_cur").alias("target_currency"),
-        F.coalesce((F.col("_owner") == F.col("sender_id")) & (F.col("_saved") <= F.col("at")), F.lit(False)).alias("_payee"),
+        F.upper("_cur").alias("target_currency"), F.coalesce(F.col("_owner") == F.col("sender_id"), F.lit(False)).alias("_own"), "_saved",
     )
+
+
+def priced_at_their_time(requests: DataFrame, cmds: DataFrame, updates: DataFrame, users: DataFrame, recipients: DataFrame, rates: DataFrame) -> DataFrame:
+    """Requests with the currencies, price and payee of their moment.
+
+    ``early`` and ``late`` are the errors that come before and after the check of the sender's identity.
+    """
+    r = with_currencies(requests, cmds, users, recipients)
+    r = r.withColumn("_payee", F.coalesce(F.col("_own") & (F.col("_saved") <= F.col("at")), F.lit(False))).drop("_own", "_saved")
     pair = lambda: F.concat_ws(">", F.upper("source_currency"), F.upper("target_currency")).alias("_pair")
     price = F.struct("rate", "fee_percentage")
     valid = updates.filter(rate_error(F.col("rate"), F.col("fee_percentage")).isNull()).select(

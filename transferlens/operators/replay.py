@@ -10,7 +10,8 @@ function is worked out first, and from these the state in which each one begins.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import product
 
 import pyarrow as pa
@@ -26,11 +27,12 @@ from transferlens.operators.accounts import replay_step
 from transferlens.operators.windows import running_latest
 from transferlens.session import checkpoint_root, ship_package, staged
 
-ORDER = ("user_id", "at", "seq", "command_id")
+ORDER = ("user_id", "at", "kind", "seq", "command_id")
 READS = ("command_id", "user_id", "command", "amount", "document_type", "document_number", "value")
 WALLETS = ("ACTIVE", "FROZEN")
 
 State = tuple[str | None, str | None, str | None]  # identity status, wallet state, currency
+Step = Callable[[State, dict], tuple[str | None, State]]
 
 
 def after(state: State, command: dict) -> tuple[str | None, State]:
@@ -39,7 +41,7 @@ def after(state: State, command: dict) -> tuple[str | None, State]:
     return (refused[0][3] if refused else None), (new["kyc_status"], new["wallet_frozen"], new["base_currency"])
 
 
-def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def stretches(batches: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.RecordBatch]:
     """For each user of a task, the state that its commands lead to from each one they may begin in."""
     ends: dict[int, dict[tuple, State]] = {}
     for batch in batches:
@@ -48,7 +50,7 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kyc, wallets = {*KYC_STATUSES, row["stored_kyc"]}, {*WALLETS, row["stored_wallet"]}
                 ends[row["user_id"]] = {start: (*start, None) for start in product(kyc, wallets)}
             reached = ends[row["user_id"]]
-            moved = {state: after(state, row)[1] for state in set(reached.values())}
+            moved = {state: step(state, row)[1] for state in set(reached.values())}
             ends[row["user_id"]] = {start: moved[state] for start, state in reached.items()}
     task = TaskContext.get().partitionId()
     rows = [(task, user, *start, *end) for user, reached in ends.items() for start, end in reached.items()]
@@ -57,7 +59,7 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["task", "user_id", "k", "w", "kyc", "wallet", "currency"])
 
 
-def beginnings(ordered: DataFrame) -> dict[tuple[int, int], State]:
+def beginnings(ordered: DataFrame, step: Step) -> dict[tuple[int, int], State]:
     """The state in which each task begins for the users whose commands started in an earlier one."""
     # One row per task.
     edges = ordered.groupBy(F.spark_partition_id().alias("task")).agg(F.min("user_id").alias("first"), F.max("user_id").alias("last")).collect()
@@ -71,7 +73,7 @@ def beginnings(ordered: DataFrame) -> dict[tuple[int, int], State]:
     wanted = ordered.filter(F.col("user_id").isin(spread))
     stored = {r.user_id: (r.stored_kyc, r.stored_wallet, r.stored_currency) for r in wanted.select("user_id", "stored_kyc", "stored_wallet", "stored_currency").distinct().collect()}
     leads = defaultdict(dict)
-    for r in wanted.mapInArrow(stretches, "task int, user_id long, k string, w string, kyc string, wallet string, currency string").collect():
+    for r in wanted.mapInArrow(partial(stretches, step=step), "task int, user_id long, k string, w string, kyc string, wallet string, currency string").collect():
         leads[r.user_id, r.task][r.k, r.w] = (r.kyc, r.wallet, r.currency)
     out, state = {}, dict(stored)
     for user, task in sorted(leads):
@@ -83,10 +85,18 @@ def beginnings(ordered: DataFrame) -> dict[tuple[int, int], State]:
 
 def judged_commands(users: DataFrame, cmds: DataFrame) -> DataFrame:
     """Every command but sign-ups, once each, with its ``error`` and the user's ``kyc_after``, ``wallet_after`` and ``currency_after``."""
+    rows = cmds.filter("command <> 'SIGNUP'").dropDuplicates(["command_id"]).select(*READS, "at", F.lit(0).alias("kind"), "seq")
+    return judged_events(users, rows, after)
+
+
+def judged_events(users: DataFrame, rows: DataFrame, step: Step) -> DataFrame:
+    """Any events of users, shaped like commands and put in order by ``ORDER``, with the outcome and states that ``step`` gives them.
+
+    ``step`` may only look at the event and at the user's identity status and wallet state.
+    """
     spark = users.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
-    rows = cmds.filter("command <> 'SIGNUP'").dropDuplicates(["command_id"]).select(*READS, "at", "seq")
     stored = users.select(
         F.col("id").alias("user_id"), F.col("kyc_status").alias("stored_kyc"), F.col("wallet_frozen").alias("stored_wallet"), F.col("base_currency").alias("stored_currency"),
     )
@@ -94,17 +104,17 @@ def judged_commands(users: DataFrame, cmds: DataFrame) -> DataFrame:
     known = rows.join(stored, "user_id").repartitionByRange(tasks, *ORDER).sortWithinPartitions(*ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     ordered = known.checkpoint()  # keeps each task's rows together
     known.unpersist()
-    begin = beginnings(ordered)
+    begin = beginnings(ordered, step)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, user, state = TaskContext.get().partitionId(), None, None
         for batch in batches:
             found = []
-            for row in batch.select([*READS, "stored_kyc", "stored_wallet", "stored_currency"]).to_pylist():
+            for row in batch.select([*READS, "kind", "stored_kyc", "stored_wallet", "stored_currency"]).to_pylist():
                 if row["user_id"] != user:
                     user = row["user_id"]
                     state = begin.get((task, user), (row["stored_kyc"], row["stored_wallet"], row["stored_currency"]))
-                error, state = after(state, row)
+                error, state = step(state, row)
                 found.append((error, *state))
             columns = zip(*found, strict=True) if found else [[]] * 4
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(c, pa.string()) for c in columns)], names=schema.names)

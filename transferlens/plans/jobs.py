@@ -29,6 +29,7 @@ from transferlens.operators import scoring as SC
 from transferlens.operators import signals as S
 from transferlens.operators import replay
 from transferlens.operators.exposure import payout_exposure
+from transferlens.operators.freeze_impact import freeze_impact
 from transferlens.operators.history_rank import amount_against_history
 from transferlens.operators.loops import money_loops
 from transferlens.operators.names import account_name_mismatches
@@ -699,6 +700,12 @@ def account_name_mismatches_job(spark, data_dir):
     return account_name_mismatches(t.recipients, t.transfers)
 
 
+def freeze_impact_replay_job(spark, data_dir):
+    """What becomes of the logged requests if critical ones freeze their sender at once."""
+    t = _t(spark, data_dir)
+    return freeze_impact(t.transfer_requests, t.account_commands, t.users, t.recipients, t.exchange_rates)
+
+
 def payout_exposure_job(spark, data_dir):
     return payout_exposure(_t(spark, data_dir).transfers)
 
