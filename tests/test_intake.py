@@ -5,10 +5,12 @@ import os
 import re
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from transferlens.operators import intake as IN
 from transferlens.plans import jobs as J
+from transferlens.sources import bulk_csv
 from transferlens.sources.bulk_csv import bulk_csv_read, parse_upload
 from transferlens.sources.tables import SCHEMAS, Tables
 
@@ -24,7 +26,17 @@ def test_parse_upload_rules():
     assert parse_upload("pay.csv", b"Recipient_id,source_amount\n1,2\n") == ("MISSING_HEADERS", [])
     err, rows = parse_upload("pay.csv", b"note,source_amount,recipient_id\r\nx, 12.5 ,7\r\n\r\n\"a,b\",\"1,0\",8\r\n,,\r\n9\r\n")
     assert err is None
-    assert rows == [(1, "7", " 12.5 "), (2, "8", "1,0"), (3, "", ""), (4, None, None)]
+    assert list(rows) == [(1, "7", " 12.5 "), (2, "8", "1,0"), (3, "", ""), (4, None, None)]
+
+
+def test_rows_of_large_files_leave_in_batches(monkeypatch):
+    monkeypatch.setattr(bulk_csv, "ROWS_PER_BATCH", 4)
+    content = b"recipient_id,source_amount\n" + b"".join(b"%d,5\n" % k for k in range(9))
+    files = pd.DataFrame({"upload_id": [1, 2, 3], "sender_id": 7, "file_name": ["a.csv", "b.txt", "c.csv"], "content": [content] * 3})
+    parts = list(bulk_csv._parse_partition(iter([files])))
+    assert [len(p) for p in parts] == [4, 4, 4, 4, 3]
+    rows = pd.concat(parts)
+    assert [*zip(rows.upload_id, rows.row, strict=True)] == [(1, k) for k in range(1, 10)] + [(2, 0)] + [(3, k) for k in range(1, 10)]
 
 
 def test_bulk_rows_and_summary(spark):

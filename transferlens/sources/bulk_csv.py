@@ -2,7 +2,8 @@
 
 Each file is one cell, so it is parsed where it lies: ``mapInPandas`` runs
 Python's CSV reader on the files of each partition, which spreads files
-over tasks and never moves a file through the driver.
+over tasks and never moves a file through the driver. Rows leave a task in
+batches while its files are still being read.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 import csv
 import io
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +22,9 @@ from transferlens.session import ship_package
 
 REQUIRED_HEADERS = ("recipient_id", "source_amount")
 
+#: Parsed rows that a task holds at a time.
+ROWS_PER_BATCH = 50_000
+
 RAW_ROW_SCHEMA = T.StructType([
     T.StructField("upload_id", T.LongType()),
     T.StructField("sender_id", T.LongType()),
@@ -30,8 +35,8 @@ RAW_ROW_SCHEMA = T.StructType([
 ])
 
 
-def parse_upload(file_name: str | None, content: bytes | None) -> tuple[str | None, list[tuple[int, str | None, str | None]]]:
-    """(file error, [(row, recipient_id text, amount text)]) for one uploaded file."""
+def parse_upload(file_name: str | None, content: bytes | None) -> tuple[str | None, Iterable[tuple[int, str | None, str | None]]]:
+    """(file error, (row, recipient_id text, amount text) for each row in turn) of one uploaded file."""
     if file_name is None or not file_name.endswith(".csv"):
         return "NOT_CSV", []
     try:
@@ -43,30 +48,24 @@ def parse_upload(file_name: str | None, content: bytes | None) -> tuple[str | No
     header = next(reader, None)
     if not header or any(h not in header for h in REQUIRED_HEADERS):
         return "MISSING_HEADERS", []
-    pos = {h: header.index(h) for h in REQUIRED_HEADERS}
-    rows = []
-    n = 0
-    for rec in reader:
-        if not rec or (len(rec) == 1 and rec[0].strip() == ""):
-            continue
-        n += 1
-        rid = rec[pos["recipient_id"]] if pos["recipient_id"] < len(rec) else None
-        amt = rec[pos["source_amount"]] if pos["source_amount"] < len(rec) else None
-        rows.append((n, rid, amt))
-    return None, rows
+    places = [header.index(h) for h in REQUIRED_HEADERS]
+    filled = (rec for rec in reader if len(rec) > 1 or (rec and rec[0].strip()))
+    return None, ((n, *(rec[k] if k < len(rec) else None for k in places)) for n, rec in enumerate(filled, 1))
+
+
+def _raw_rows(files: pd.DataFrame) -> Iterator[tuple]:
+    for upload_id, sender_id, file_name, content in files.itertuples(index=False):
+        error, rows = parse_upload(file_name, content)
+        if error:
+            yield upload_id, sender_id, 0, None, None, error
+        for row in rows:
+            yield upload_id, sender_id, *row, None
 
 
 def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in RAW_ROW_SCHEMA.fields]
-    for pdf in batches:
-        out = []
-        for upload_id, sender_id, file_name, content in pdf[["upload_id", "sender_id", "file_name", "content"]].itertuples(index=False):
-            err, rows = parse_upload(file_name, content)
-            if err:
-                out.append((upload_id, sender_id, 0, None, None, err))
-            else:
-                out.extend((upload_id, sender_id, n, rid, amt, None) for n, rid, amt in rows)
-        yield pd.DataFrame(out, columns=cols).astype({"upload_id": "int64", "row": "int64"})
+    for files in batches:
+        for rows in batched(_raw_rows(files), ROWS_PER_BATCH):
+            yield pd.DataFrame(rows, columns=RAW_ROW_SCHEMA.names).astype({"upload_id": "int64", "row": "int64"})
 
 
 def bulk_csv_read(uploads: DataFrame) -> DataFrame:
