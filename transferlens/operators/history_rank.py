@@ -64,16 +64,17 @@ def amount_against_history(transfers: DataFrame) -> DataFrame:
     known = rows.filter("known").withColumn("part", part)
 
     before = Window.partitionBy("sender_id").orderBy("at", "txn_id").rowsBetween(Window.unboundedPreceding, -1)
-    first = known.filter("part < 0").withColumn("past", F.collect_list("amount").over(before))
+    first, later = known.filter("part < 0"), known.filter("part >= 0")
     smaller = F.size(F.filter("past", lambda x: x < F.col("amount")))
-    first = first.select("txn_id", "past_count", F.when(n > 0, smaller / n).alias("smaller_share"))
+    exact = first.withColumn("past", F.collect_list("amount").over(before)).select("txn_id", "past_count", F.when(n > 0, smaller / n).alias("smaller_share"))
 
-    # Written first, so that a busy sender's transfers can be split over tasks in the join.
-    busy = known.join(known.filter("part >= 0").select("sender_id").distinct(), "sender_id", "left_semi")
-    points = staged(sketched_history(busy), "amount-history-points")
+    # Only first transfers, of which each sender has few, are brought together by sender.
+    # The sketches are written, so that a busy sender's transfers can be split over tasks in the join.
+    sketched = later.unionByName(first.join(later.select("sender_id").distinct(), "sender_id", "left_semi").select(*later.columns))
+    points = staged(sketched_history(sketched), "amount-history-points")
     steps = F.array(*(F.lit(1 << k) for k in reversed(range(POINTS.bit_length()))))
     below = F.aggregate(steps, F.lit(0), lambda found, step: F.when(F.element_at("points", found + step) < F.col("amount"), found + step).otherwise(found))
-    later = known.filter("part >= 0").join(points, ["sender_id", "part"]).select("txn_id", "past_count", (below / F.lit(POINTS)).alias("smaller_share"))
+    estimated = later.join(points, ["sender_id", "part"]).select("txn_id", "past_count", (below / F.lit(POINTS)).alias("smaller_share"))
 
     without = rows.filter("NOT known").select("txn_id", "past_count", F.lit(None).cast("double").alias("smaller_share"))
-    return first.unionByName(later).unionByName(without)
+    return exact.unionByName(estimated).unionByName(without)
