@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from transferlens.functions.money import valid_number
 from transferlens.operators import signals as S
+from transferlens.operators.windows import busy_keys
 
 FEATURES = (
     "f_log_amount", "f_hour", "count_24h", "accounts_24h", "new_in_24h", "under_count", "near_limit_count",
@@ -39,14 +40,12 @@ def outcome_labels(updates: DataFrame) -> DataFrame:
 
 def feature_table(transfers: DataFrame, recipients: DataFrame, users: DataFrame) -> DataFrame:
     """Look-back features per transfer (no status, verdict or review columns)."""
-    df = S.with_recipient(S.transfer_base(transfers), recipients)
-    accounts = S.accounts_table(df)
-    imp = S.impersonation_table(df, recipients)
-    df = S.sender_frames(S.with_first_time(df))
-    df = S.probe_features(df)
-    df = S.with_counts(df, accounts, "accounts_24h")
-    df = S.with_counts(df, imp, "senders_7d", "names_by_t")
-    df = S.with_signup(df, users)
+    base = S.transfer_base(transfers)
+    known = S.with_recipient(base, recipients)
+    df = S.with_first_time(S.with_recipient(S.with_signup(base, users), recipients), base)
+    df = S.sender_frames(df, source=base)
+    df = S.with_counts(df, S.accounts_table(known, busy_keys(base, ["sender_id"])), "accounts_24h")
+    df = S.with_counts(df, S.impersonation_table(known), "senders_7d")
     cur = transfers.select(F.col("id").alias("txn_id"), (F.col("source_currency") != F.col("target_currency")).alias("_x"))
     df = df.join(cur, "txn_id", "left")
     amt = F.when(valid_number(F.col("source_amount")), F.col("source_amount")).otherwise(0.0)
