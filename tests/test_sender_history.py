@@ -102,3 +102,13 @@ def test_unknown_recipients_keep_the_accounts_paid_before(spark, scratch):
     sent.write.parquet(f"{scratch}/in")
     start_velocity_stream(spark, spark.readStream.schema(sent.schema).parquet(f"{scratch}/in"), payees, f"{scratch}/out").awaitTermination()
     assert {r.txn_id: r.multiple_accounts for r in velocity_results(spark, f"{scratch}/out").collect()} == flags
+
+
+def test_a_batch_emits_each_transfer_once():
+    # Made up: one sender's transfers, which reach the state in many small frames and no order.
+    times = random.Random(1).sample(range(400), 400)
+    rows = pd.DataFrame({"ts": [t * DAY // 20 for t in times], "id": times, "recipient": 1, "account": 1, "cents": 100, "fresh": False, "valued": True, "unusual": False})
+    sender = history.SenderHistory(DEFAULTS, None)
+    sender.init(Handle())
+    out = pd.concat(sender.handleInputRows((1,), iter([rows[k : k + 20] for k in range(0, 400, 20)]), None))
+    assert sorted(out["txn_id"]) == list(range(400))

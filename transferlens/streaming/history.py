@@ -22,6 +22,10 @@ ROW = np.dtype([
 ])
 #: A leaf: its number, its first row's time and id, its last row's time, and its rows.
 LEAF = np.dtype([("leaf", "i8"), ("ts", "i8"), ("id", "i8"), ("last", "i8"), ("rows", "i8")])
+#: What names a stored transfer.
+PLACE = np.dtype([("ts", "i8"), ("id", "i8")])
+#: Rows that are put into their leaves at once, and flagged at once besides those around them.
+CHUNK_ROWS = 1 << 18
 #: A leaf is split when it holds more than twice as many rows.
 LEAF_ROWS = 2048
 
@@ -66,8 +70,9 @@ class SenderHistory(StatefulProcessor):
 
     A late transfer can change flags of later ones: those of the day after it,
     of the ``prior_rows`` next ones, and those that follow what used to be the
-    first payment to its recipient. They are emitted again. ``step`` counts up
-    within a batch; the flags of the last batch and step hold.
+    first payment to its recipient. They are emitted again. All new rows are
+    stored before the first is flagged, so a batch emits a transfer once at most
+    in whatever order they come. ``step`` numbers the parts of what it emits.
     """
 
     def __init__(self, th: Thresholds, keep_ms: int | None) -> None:
@@ -79,9 +84,32 @@ class SenderHistory(StatefulProcessor):
         self.firsts = handle.getMapState("firsts", "recipient long", "ts long, id long", self.keep_ms)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        for step, frame in enumerate(rows):
-            if len(frame):
-                yield self.add(frame).assign(step=step)[["txn_id", "step", *FLAG_COLUMNS]]
+        for step, flags in enumerate(self.added(rows)):
+            yield flags.assign(step=step)[["txn_id", "step", *FLAG_COLUMNS]]
+
+    def add(self, frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat(self.added(iter([frame])), ignore_index=True)
+
+    def added(self, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Stores the rows of all frames, and then gives the flags that they set or change."""
+        changed = [self.store(chunk) for chunk in self.chunks(frames)]
+        if changed:
+            yield from self.flags(np.concatenate(changed))
+
+    @staticmethod
+    def chunks(frames: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        """The rows of all frames in arrays of about ``CHUNK_ROWS``."""
+        held: list[np.ndarray] = []
+        for frame in frames:
+            new = np.zeros(len(frame), ROW)
+            for name in ROW.names[:-1]:
+                new[name] = frame[name].to_numpy()
+            held.append(new)
+            if sum(map(len, held)) >= CHUNK_ROWS:
+                yield np.concatenate(held)
+                held = []
+        if sum(map(len, held)):
+            yield np.concatenate(held)
 
     def close(self) -> None:
         pass
@@ -105,36 +133,59 @@ class SenderHistory(StatefulProcessor):
                     late.append(tuple(old))
         out = np.zeros(len(late), ROW)
         out["ts"], out["id"] = [x[0] for x in late], [x[1] for x in late]
-        return out
+        return out[np.lexsort((out["id"], out["ts"]))]
 
-    def add(self, frame: pd.DataFrame) -> pd.DataFrame:
+    def store(self, new: np.ndarray) -> np.ndarray:
+        """Stores ``new`` rows; returns the places of those that the state didn't hold and of those that lose their first mark."""
         self.held: dict[int, np.ndarray] = {}
-        new = np.zeros(len(frame), ROW)
-        for name in ROW.names[:-1]:
-            new[name] = frame[name].to_numpy()
         new = new[np.lexsort((new["id"], new["ts"]))]
-        index = np.frombuffer(self.index.get()[0], LEAF) if self.index.exists() else np.zeros(0, LEAF)
+        index = self.stored_index()
         if len(index):  # rows that the state holds already
             at = np.maximum(position(index, new), 0)
-            new = new[~np.array([row["id"] in self.leaf(int(index["leaf"][k]))["id"] for k, row in zip(at, new, strict=True)], bool)]
+            cuts = np.flatnonzero(np.diff(at)) + 1
+            held = [np.isin(part["id"], self.leaf(int(index["leaf"][k[0]]))["id"]) for k, part in zip(np.split(at, cuts), np.split(new, cuts), strict=True)]
+            new = new[~np.concatenate(held)]
         new = new[np.sort(np.unique(new["id"], return_index=True)[1])]
         if not len(new):
-            return pd.DataFrame(columns=["txn_id", *FLAG_COLUMNS])
+            return np.zeros(0, PLACE)
         late = self.mark_first(new)
-        index = self.merged(index, new, late)
-        self.index.update((index.tobytes(),))
-
-        changed = np.concatenate([new, late])
-        changed = changed[np.lexsort((changed["id"], changed["ts"]))]
-        parts = []
-        for first, last in self.around(index, changed):
-            rows = np.concatenate([self.leaf(int(n)) for n in index["leaf"][first:last]])
-            after, times = position(changed, rows), np.searchsorted(changed["ts"], rows["ts"], "right") - 1
-            place = position(rows, changed)  # the changed rows' own places, -1 if they lie in earlier leaves
-            affected = (times >= 0) & (rows["ts"] - changed["ts"][times] <= MICROS_PER_DAY)
-            affected |= (after >= 0) & (place[after] >= 0) & (np.arange(len(rows)) - place[after] <= self.th.prior_rows)
-            parts.append(pd.DataFrame(velocity_flags(rows, self.th)[affected], columns=FLAG_COLUMNS).assign(txn_id=rows["id"][affected]))
-        return pd.concat(parts, ignore_index=True)
+        self.index.update((self.merged(index, new, late).tobytes(),))
+        changed = np.zeros(len(new) + len(late), PLACE)
+        for name in PLACE.names:
+            changed[name] = np.concatenate([new[name], late[name]])
+        return changed
+
+    def stored_index(self) -> np.ndarray:
+        return np.frombuffer(self.index.get()[0], LEAF) if self.index.exists() else np.zeros(0, LEAF)
+
+    def flags(self, changed: np.ndarray) -> Iterator[pd.DataFrame]:
+        """The flags of all rows that the ``changed`` ones can affect, some leaves at a time."""
+        changed, index = changed[np.lexsort((changed["id"], changed["ts"]))], self.stored_index()
+        if not len(changed):
+            return
+        for start, last in self.around(index, changed):
+            first = start
+            while first < last:
+                self.held = {}
+                end = first + 1
+                while end < last and index["rows"][first : end + 1].sum() <= CHUNK_ROWS:
+                    end += 1
+                # A row's flags need the day before it, the rows before it, and all rows of its own instant.
+                begin = max(start, min(first, int(np.searchsorted(index["last"], index["ts"][first] - MICROS_PER_DAY))))
+                while begin > start and index["rows"][begin:first].sum() < self.th.prior_rows:
+                    begin -= 1
+                beyond = end
+                while beyond < last and index["ts"][beyond] == index["last"][end - 1]:
+                    beyond += 1
+                rows = np.concatenate([self.leaf(int(n)) for n in index["leaf"][begin:beyond]])
+                after, times = position(changed, rows), np.searchsorted(changed["ts"], rows["ts"], "right") - 1
+                place = position(rows, changed)  # the changed rows' own places, -1 if they lie in earlier leaves
+                affected = (times >= 0) & (rows["ts"] - changed["ts"][times] <= MICROS_PER_DAY)
+                affected |= (after >= 0) & (place[after] >= 0) & (np.arange(len(rows)) - place[after] <= self.th.prior_rows)
+                skipped, wanted = index["rows"][begin:first].sum(), index["rows"][first:end].sum()
+                affected[:skipped] = affected[skipped + wanted :] = False
+                yield pd.DataFrame(velocity_flags(rows, self.th)[affected], columns=FLAG_COLUMNS).assign(txn_id=rows["id"][affected])
+                first = end
 
     def merged(self, index: np.ndarray, new: np.ndarray, late: np.ndarray) -> np.ndarray:
         """Puts ``new`` rows into their leaves, takes the first mark off ``late`` ones, and returns the new index."""
@@ -147,9 +198,10 @@ class SenderHistory(StatefulProcessor):
             if k not in touched:
                 entries.append(entry)
                 continue
-            rows = np.concatenate([self.leaf(int(entry["leaf"])), new[into == k]])
+            mine, unmarked = (part[slice(*np.searchsorted(at, [k, k + 1]))] for part, at in ((new, into), (late, marked)))
+            rows = np.concatenate([self.leaf(int(entry["leaf"])), mine])
             rows = rows[np.lexsort((rows["id"], rows["ts"]))]
-            rows["first"] &= ~np.isin(rows["id"], late["id"][marked == k])
+            rows["first"] &= ~np.isin(rows["id"], unmarked["id"])
             pieces = np.array_split(rows, len(rows) // LEAF_ROWS) if len(rows) > 2 * LEAF_ROWS else [rows]
             for piece in pieces:
                 number = int(entry["leaf"]) if piece is pieces[0] else free
