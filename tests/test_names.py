@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from transferlens.operators import names
 from transferlens.operators.names import account_name_mismatches
 from transferlens.sources.tables import Tables
 
@@ -70,3 +71,14 @@ def test_whole_table(spark, sf001, folder):
     rows = [tuple(r) for r in t.recipients.select("id", "name", "bank_name", "account_number").collect()]
     sent = [tuple(r) for r in t.transfers.select("sender_id", "recipient_id").collect()]
     assert sorted(map(tuple, account_name_mismatches(t.recipients, t.transfers).collect())) == plainly(rows, sent)
+
+
+def test_accounts_with_one_name_are_not_compared(spark, monkeypatch):
+    # Made-up payees of two accounts, each saved under one name.
+    kept, staged = {}, names.staged
+    monkeypatch.setattr(names, "staged", lambda df, job: kept.setdefault(job, staged(df, job)))
+    payees = spark.sql("SELECT id, 'Bank' bank_name, string(id % 2) account_number, concat('Ann Lee ', id % 2) name, timestamp_ntz'2025-03-03' created_at FROM range(6)")
+    sent = spark.range(6).selectExpr("id recipient_id", "id sender_id")
+    found = names.account_name_mismatches(payees, sent).collect()
+    assert sorted(tuple(r)[1:] for r in found) == [("0", 1, 1, 3), ("1", 1, 1, 3)]
+    assert kept["account-name-keys"].isEmpty()

@@ -48,7 +48,9 @@ def account_name_mismatches(recipients: DataFrame, transfers: DataFrame) -> Data
     names = accounts.filter("name <> ''").select("account", "name").distinct()
     names = staged(names.select(F.monotonically_increasing_id().alias("id"), "account", F.split("name", " ").alias("words")), "account-name-ids")
 
-    words = names.select("id", "account", "words", F.explode(F.array_distinct("words")).alias("word"))
+    # Most accounts have one name, which there is nothing to compare with.
+    several = names.groupBy("account").count().filter("count > 1")
+    words = names.join(several, "account", "left_semi").select("id", "account", "words", F.explode(F.array_distinct("words")).alias("word"))
     common = staged(words.groupBy("account", "word").agg(F.count("*").alias("n")), "account-name-words")
     rarest = words.join(common, ["account", "word"]).groupBy("id", "account").agg(F.min(F.struct("n", "word"))["word"].alias("word"), F.first("words").alias("few"))
     asked = staged(rarest.select("account", F.col("id").alias("a"), "few", F.explode(spellings(F.col("word"))).alias("key")), "account-name-keys")
