@@ -1,5 +1,9 @@
 """Look-back windows give the same whether a key is split by time or not."""
 
+import re
+
+from pyspark.sql import functions as F
+
 from transferlens.operators import signals as S
 from transferlens.operators import windows
 from transferlens.operators.enrich import enrich_transactions
@@ -24,3 +28,17 @@ def test_only_busy_keys_have_copies(spark, monkeypatch):
     marked = windows._marked(rows, ["key"], None)
     copies = windows._with_time_context(marked, ["key", "ts"], "ts", 2).filter("NOT _anchor")
     assert {r.key for r in copies.collect()} == {1}
+
+
+def test_distinct_items_of_a_frame(spark, monkeypatch):
+    rows = [(1, item, ts, i) for i, (item, ts) in enumerate(
+        [("a", 0), ("a", 0), ("b", 3), (None, 4), ("a", 10), ("b", 14), ("c", 20), ("c", 21), ("a", 21), ("b", 40)])]
+    df = spark.createDataFrame(rows, "key long, item string, ts long, id long")
+    want = {i: len({x for _, x, at, _ in rows if x and ts - 10 <= at <= ts}) for _, _, ts, i in rows}
+    for busy in (100, 5):
+        monkeypatch.setattr(windows, "BUSY_ROWS", busy)
+        out = windows.distinct_in_range(df, "key", "item", "ts", "id", 10, "n")
+        assert {r.id: r.n for r in out.collect()} == want
+    # Rows are dealt out once, and none is doubled.
+    plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert len(re.findall(r"Exchange hashpartitioning\(key\S* _bucket", plan)) == 1
