@@ -30,6 +30,16 @@ def test_only_busy_keys_have_copies(spark, monkeypatch):
     assert {r.key for r in copies.collect()} == {1}
 
 
+def test_row_and_time_measures_share_a_sort(spark):
+    rows = spark.range(40).selectExpr("id % 2 key", "id * 10 ts", "id", "id % 3 item")
+    same_item = windows.range_sums({"same_item": F.lit(1)}, ["key", windows.BUCKET, "item"], "ts", 60, -1)
+    before = {"before": lambda w: F.count(F.lit(1)).over(w.rowsBetween(-3, -1))}
+    out = windows.day_and_rows_lookback(rows, "key", "ts", "id", 60, 3, {"near": F.lit(1)}, before, context_cols=["item"], others=same_item)
+    # The one other sort is by item.
+    assert len(re.findall(r"Sort \[key\S* ASC.*ts\S* ASC", out._jdf.queryExecution().executedPlan().toString())) == 2
+    assert {tuple(r) for r in out.filter("id > 20").select("before", "near", "same_item").collect()} == {(3, 4, 1)}
+
+
 def test_distinct_items_of_a_frame(spark, monkeypatch):
     rows = [(1, item, ts, i) for i, (item, ts) in enumerate(
         [("a", 0), ("a", 0), ("b", 3), (None, 4), ("a", 10), ("b", 14), ("c", 20), ("c", 21), ("a", 21), ("b", 40)])]
