@@ -72,9 +72,9 @@ def learned_fraud_classifier(
 ) -> tuple[DataFrame, PipelineModel, float]:
     """Fit on labelled transfers before ``split_at``; return (scores, model, evaluation AUC)."""
     feats = feature_table(transfers, recipients, users)
-    # Training passes over the features many times, so they are worked out once.
-    feats = staged(feats, "classifier-features").cache()
-    labelled = feats.join(outcome_labels(updates), "txn_id", "inner")
+    # Features are worked out once. Training passes many times over those of labelled transfers, and only over those.
+    feats = staged(feats, "classifier-features")
+    labelled = staged(feats.join(outcome_labels(updates), "txn_id", "inner"), "classifier-labelled")
     cut = F.lit(split_at).cast("timestamp_ntz")
     train = labelled.filter(F.col("created_at") < cut)
     test = labelled.filter(F.col("created_at") >= cut)
